@@ -11,8 +11,9 @@ from ticketlens.operators.sketches import approx_distinct_by, heavy_hitters, med
 from ticketlens.plans.common import DEFAULT_YEAR, year_tickets
 from ticketlens.sources.tables import PLATE_PLACEHOLDER
 
-#: Relative standard error of the HyperLogLog++ sketches; 1% keeps estimates well inside 5%.
-SKETCH_RSD = 0.01
+#: Requested relative standard error of the HyperLogLog++ sketches. Spark sizes the sketch to
+#: 4096 registers for it (actual error about 1.6%), so three standard errors stay inside 5%.
+SKETCH_RSD = 0.02
 
 
 def approx_cardinalities(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
