@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -10,11 +10,13 @@ def pick_version(df: DataFrame, key: str = "summons_number", version: str = "ing
                  latest: bool = True) -> DataFrame:
     """The row with the greatest (``latest=True``) or smallest ``version`` per ``key``.
 
-    One shuffle on the key; each task then keeps the first row of every key in version order.
-    Keys are spread evenly (a ticket has a handful of versions at most), so no task gets a
-    hot key. Rows sharing key and version are identical, so the choice is unique.
+    An aggregate keeps, per key, the row with the extreme version (``max_by``/``min_by`` over
+    the row as a struct). Each task combines its rows per key before the shuffle, so even a
+    key repeated on a large share of the rows moves one row per task. Rows sharing key and
+    version must be identical for the choice to be unique, as they are in the ticket feed.
+    The columns keep their order.
     """
-    order = F.desc(version) if latest else F.asc(version)
-    w = Window.partitionBy(key).orderBy(order)
-    return (df.withColumn("__rn", F.row_number().over(w))
-            .where(F.col("__rn") == 1).drop("__rn"))
+    others = [c for c in df.columns if c != key]
+    pick = F.max_by if latest else F.min_by
+    chosen = df.groupBy(key).agg(pick(F.struct(*[F.col(c) for c in others]), F.col(version)).alias("__row"))
+    return chosen.select(*[F.col(key) if c == key else F.col(f"__row.{c}").alias(c) for c in df.columns])
