@@ -32,3 +32,14 @@ def test_report_matches_the_analyses(spark, scratch):
     from ticketlens.plans import revenue as rev
     assert revenue == {r["violation_code"]: r["amount"] for r in rev.revenue_by_code(spark, path).collect()}
     assert rep.where(F.col("section") == "nulls").count() == 11
+    ranked = {(r["grp"], None if r["item"] is None else int(r["item"]), r["n"], r["rnk"])
+              for r in sections["top_codes_by_time_bin"]}
+    assert ranked == {(r["time_bin"], r["violation_code"], r["n"], r["rnk"])
+                      for r in timebins.top_codes_by_time_bin(spark, path).collect()}
+    in_precincts = {(int(r["grp"]), None if r["item"] is None else int(r["item"]), r["n"], r["rnk"])
+                    for r in sections["codes_in_top_precincts"]}
+    expected = {tuple(r) for r in rankings.codes_in_top_precincts(spark, path).where("rnk <= 3").collect()}
+    assert in_precincts == expected
+    repaired = [(r["item"], r["n"]) for r in sections["top_states_repaired"]]
+    assert repaired == [tuple(r) for r in rankings.state_frequency_repaired(spark, path)
+                        .orderBy(F.desc("n"), F.asc_nulls_last("registration_state")).limit(5).collect()]

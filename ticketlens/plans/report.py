@@ -4,9 +4,11 @@ Steps, in the order of the original study: load the feed, keep one calendar year
 shape, coverage, repeats, cardinalities and NULLs, repair the state placeholder, rank codes,
 vehicles and precincts, bin times of day and seasons, and price the top codes.
 
-The year's rows are written once under the shared folder and every section reads that
-table, so the feed is filtered once and later sections start from a short lineage. Each
-section is a small aggregate; the result is their union with a uniform layout:
+The year's rows are written once under the shared folder. One grouping-sets pass over them
+computes every grouped count the rankings need (codes, vehicles, precincts, states, time bins,
+seasons and their pairs), and that small table is written too; the rankings then read only
+it. Besides the year extract, only the whole-row uniqueness check and the one-pass NULL audit
+scan the year's rows. The result is the union of the sections with a uniform layout:
 
 ``section`` (what was measured), ``grp`` (the group within the section, e.g. a time bin),
 ``item`` (the counted value as text), ``n`` (rows), ``value`` (a share or amount, or NULL)
@@ -22,8 +24,8 @@ from pyspark.sql import functions as F
 
 from ticketlens.functions.clock import clock_hour, clock_hour_compat, time_of_day_bin, time_of_day_bin_compat
 from ticketlens.functions.dates import issue_day, season, season_compat
-from ticketlens.operators.clean import exclude_values, filter_year, impute_sentinel
-from ticketlens.operators.frequency import frequencies, restrict_to_top_keys, top_k, top_n_per_group
+from ticketlens.operators.clean import filter_year
+from ticketlens.operators.frequency import frequencies, rank_within
 from ticketlens.operators.profile import null_profile, uniqueness
 from ticketlens.operators.valuation import average_fines, value_by_key
 from ticketlens.plans.common import DEFAULT_YEAR
@@ -51,63 +53,133 @@ def _rows(df: DataFrame, section: str, item: Column, n: Column, grp: Column | No
     )
 
 
-def _top(df: DataFrame, section: str, key: str, k: int) -> DataFrame:
-    ranked = top_k(df, key, k)
+#: Dimensions of the one-pass grouped counts and the grouping sets the sections read.
+DIMENSIONS = ("violation_code", "vehicle_body_type", "vehicle_make", "violation_precinct", "issuer_precinct",
+              "registration_state", "time_bin", "time_bin_compat", "season", "season_compat")
+GROUPING_SETS = {
+    "code": ("violation_code",),
+    "body": ("vehicle_body_type",),
+    "make": ("vehicle_make",),
+    "violation_precinct": ("violation_precinct",),
+    "issuer_precinct": ("issuer_precinct",),
+    "state": ("registration_state",),
+    "bin": ("time_bin",),
+    "bin_code": ("time_bin", "violation_code"),
+    "compat_bin_code": ("time_bin_compat", "violation_code"),
+    "season": ("season",),
+    "compat_season": ("season_compat",),
+    "season_code": ("season", "violation_code"),
+    "precinct_code": ("issuer_precinct", "violation_code"),
+}
+
+
+def _grouping_id(columns) -> int:
+    """Spark's grouping id of a set: one bit per dimension, set when it is not grouped."""
+    gid = 0
+    for dim in DIMENSIONS:
+        gid = (gid << 1) | (0 if dim in columns else 1)
+    return gid
+
+
+def grouped_counts(year_rows: DataFrame) -> DataFrame:
+    """Row counts for every grouping set in one pass over the year's rows.
+
+    Spark expands each row once per grouping set and combines the expanded rows map-side, so
+    one scan feeds every ranking of the report and the shuffle carries only partial counts.
+    """
+    hour = clock_hour("violation_time")
+    month = F.month(issue_day("issue_date"))
+    binned = year_rows.select(
+        *[c for c in DIMENSIONS[:6]],
+        time_of_day_bin(hour).alias("time_bin"),
+        time_of_day_bin_compat(clock_hour_compat("violation_time")).alias("time_bin_compat"),
+        season(month).alias("season"),
+        season_compat(month).alias("season_compat"),
+    )
+    sets = [list(cols) for cols in GROUPING_SETS.values()]
+    return binned.groupingSets(sets, *DIMENSIONS).agg(
+        F.count(F.lit(1)).alias("n"), F.grouping_id().alias("gid"))
+
+
+def _slice(counts: DataFrame, name: str) -> DataFrame:
+    cols = GROUPING_SETS[name]
+    return counts.where(F.col("gid") == _grouping_id(cols)).select(*cols, "n")
+
+
+def _top(counts: DataFrame, section: str, key: str, k: int) -> DataFrame:
+    ranked = counts.orderBy(F.desc("n"), F.asc_nulls_last(key)).limit(k)
     return _rows(ranked, section, F.col(key), F.col("n"))
 
 
-def _per_group(df: DataFrame, section: str, group: str, item: str, n: int) -> DataFrame:
-    ranked = top_n_per_group(df, group, item, n=n)
+def _top_keys(counts: DataFrame, key: str, k: int, exclude=()) -> DataFrame:
+    cond = F.col(key).isNotNull()
+    for value in exclude:
+        cond = cond & (F.col(key) != F.lit(value))
+    return counts.where(cond).orderBy(F.desc("n"), F.asc(key)).limit(k).select(key)
+
+
+def _ranked(pairs: DataFrame, section: str, group: str, item: str, n: int | None) -> DataFrame:
+    ranked = rank_within(pairs, group)
+    if n is not None:
+        ranked = ranked.where(F.col("rnk") <= n)
     return _rows(ranked, section, F.col(item), F.col("n"), grp=F.col(group), rnk=F.col("rnk"))
 
 
-def report_sections(tickets: DataFrame, year_rows: DataFrame, fines: DataFrame, k: int = 5,
-                    n: int = 3) -> list[DataFrame]:
-    """Every section of the study as a list of small DataFrames in the report layout."""
+def report_sections(tickets: DataFrame, year_rows: DataFrame, counts: DataFrame, fines: DataFrame,
+                    k: int = 5, n: int = 3) -> list[DataFrame]:
+    """Every section of the study as a list of small DataFrames in the report layout.
+
+    ``counts`` is :func:`grouped_counts` of ``year_rows``; apart from the whole-row
+    uniqueness check and the NULL audit, every section reads only those counts.
+    """
     sections = []
-    shape = tickets.agg(F.count(F.lit(1)).alias("n"))
-    sections.append(_rows(shape, "rows", F.lit("all"), F.col("n"), value=F.lit(len(tickets.columns))))
     by_year = frequencies(tickets.select(F.year(issue_day("issue_date")).alias("year")), "year")
+    shape = by_year.agg(F.sum("n").alias("n"))
+    sections.append(_rows(shape, "rows", F.lit("all"), F.col("n"), value=F.lit(len(tickets.columns))))
     sections.append(_rows(by_year, "tickets_by_year", F.col("year"), F.col("n")))
 
     totals = uniqueness(year_rows, "summons_number")
     sections.append(_rows(totals, "year_rows", F.lit("rows"), F.col("n_rows")))
     sections.append(_rows(totals, "year_rows", F.lit("distinct_summons"), F.col("n_distinct_keys")))
     sections.append(_rows(totals, "year_rows", F.lit("distinct_rows"), F.col("n_distinct_rows")))
-    for col in ("registration_state", "violation_code", "violation_precinct"):
-        distinct = year_rows.agg(F.count_distinct(col).alias("n"))
+    for col, name in (("registration_state", "state"), ("violation_code", "code"),
+                      ("violation_precinct", "violation_precinct")):
+        distinct = _slice(counts, name).agg(F.count(F.col(col)).alias("n"))
         sections.append(_rows(distinct, "distinct_values", F.lit(col), F.col("n")))
-    nulls = null_profile(year_rows, TICKET_COLUMNS)
-    sections.append(_rows(nulls, "nulls", F.col("column_name"), F.col("n_null")))
-
-    repaired = impute_sentinel(year_rows, "registration_state", STATE_PLACEHOLDER)
-    sections.append(_top(year_rows, "top_states_recorded", "registration_state", k))
+    sections.append(_rows(null_profile(year_rows, TICKET_COLUMNS), "nulls", F.col("column_name"), F.col("n_null")))
+
+    states = _slice(counts, "state")
+    fill = _top_keys(states, "registration_state", 1, exclude=[STATE_PLACEHOLDER]).scalar()
+    state = F.col("registration_state")
+    repaired = (states.select(F.when(state == STATE_PLACEHOLDER, F.coalesce(fill, state)).otherwise(state)
+                              .alias("registration_state"), "n")
+                .groupBy("registration_state").agg(F.sum("n").alias("n")))
+    sections.append(_top(states, "top_states_recorded", "registration_state", k))
     sections.append(_top(repaired, "top_states_repaired", "registration_state", k))
-    for key in ("violation_code", "vehicle_body_type", "vehicle_make"):
-        sections.append(_top(year_rows, f"top_{key}", key, k))
+    for key, name in (("violation_code", "code"), ("vehicle_body_type", "body"), ("vehicle_make", "make")):
+        sections.append(_top(_slice(counts, name), f"top_{key}", key, k))
     for key in ("violation_precinct", "issuer_precinct"):
-        sections.append(_top(exclude_values(year_rows, key, [BAD_PRECINCT]), f"top_{key}", key, k))
-    busiest = restrict_to_top_keys(year_rows, "issuer_precinct", n, exclude=[BAD_PRECINCT])
-    sections.append(_per_group(busiest, "codes_in_top_precincts", "issuer_precinct", "violation_code", n))
-
-    hour = clock_hour("violation_time")
-    compat_hour = clock_hour_compat("violation_time")
-    binned = year_rows.withColumns({"time_bin": time_of_day_bin(hour),
-                                    "time_bin_compat": time_of_day_bin_compat(compat_hour)})
-    sections.append(_rows(frequencies(binned, "time_bin"), "tickets_by_time_bin", F.col("time_bin"), F.col("n")))
-    sections.append(_per_group(binned, "top_codes_by_time_bin", "time_bin", "violation_code", n))
-    sections.append(_per_group(binned, "top_codes_by_time_bin_compat", "time_bin_compat", "violation_code", n))
-    top_codes = restrict_to_top_keys(binned, "violation_code", n)
-    sections.append(_top(top_codes, "peak_bins_for_top_codes", "time_bin", n))
-
-    month = F.month(issue_day("issue_date"))
-    seasons = year_rows.withColumns({"season": season(month), "season_compat": season_compat(month)})
-    sections.append(_rows(frequencies(seasons, "season"), "tickets_by_season", F.col("season"), F.col("n")))
-    sections.append(_rows(frequencies(seasons, "season_compat"), "tickets_by_season_compat",
+        valid = _slice(counts, key).where(F.col(key).isNull() | (F.col(key) != BAD_PRECINCT))
+        sections.append(_top(valid, f"top_{key}", key, k))
+    busiest = _top_keys(_slice(counts, "issuer_precinct"), "issuer_precinct", n, exclude=[BAD_PRECINCT])
+    pairs = _slice(counts, "precinct_code").join(F.broadcast(busiest), "issuer_precinct", "left_semi")
+    sections.append(_ranked(pairs, "codes_in_top_precincts", "issuer_precinct", "violation_code", n))
+
+    sections.append(_rows(_slice(counts, "bin"), "tickets_by_time_bin", F.col("time_bin"), F.col("n")))
+    sections.append(_ranked(_slice(counts, "bin_code"), "top_codes_by_time_bin", "time_bin", "violation_code", n))
+    sections.append(_ranked(_slice(counts, "compat_bin_code"), "top_codes_by_time_bin_compat",
+                            "time_bin_compat", "violation_code", n))
+    top_codes = _top_keys(_slice(counts, "code"), "violation_code", n)
+    pooled = (_slice(counts, "bin_code").join(F.broadcast(top_codes), "violation_code", "left_semi")
+              .groupBy("time_bin").agg(F.sum("n").alias("n")))
+    sections.append(_top(pooled, "peak_bins_for_top_codes", "time_bin", n))
+
+    sections.append(_rows(_slice(counts, "season"), "tickets_by_season", F.col("season"), F.col("n")))
+    sections.append(_rows(_slice(counts, "compat_season"), "tickets_by_season_compat",
                           F.col("season_compat"), F.col("n")))
-    sections.append(_per_group(seasons, "top_codes_by_season", "season", "violation_code", n))
+    sections.append(_ranked(_slice(counts, "season_code"), "top_codes_by_season", "season", "violation_code", n))
 
-    code_counts = frequencies(restrict_to_top_keys(year_rows, "violation_code", n), "violation_code")
+    code_counts = _slice(counts, "code").join(F.broadcast(top_codes), "violation_code", "left_semi")
     priced = value_by_key(code_counts, average_fines(fines), "violation_code")
     sections.append(_rows(priced, "revenue_of_top_codes", F.col("violation_code"), F.col("n"),
                           value=F.col("amount")))
@@ -118,12 +190,14 @@ def ticket_eda_report(spark: SparkSession, data_dir: str, year: int = DEFAULT_YE
                       out_dir: str | None = None) -> DataFrame:
     """Run the whole study for ``year`` and return the report table.
 
-    The year's rows are written to ``out_dir`` (default: a fresh folder under the shared
-    folder) and read back, so every section starts from the written table.
+    The year's rows and the grouped counts are written to ``out_dir`` (default: a fresh folder
+    under the shared folder) and read back, so every section starts from a written table.
     """
     out_dir = out_dir or run_dir(spark, "ticket_eda_report")
     tickets = read_tickets(spark, data_dir)
     filter_year(tickets, year).write.mode("errorifexists").parquet(f"{out_dir}/year_rows")
     year_rows = spark.read.parquet(f"{out_dir}/year_rows")
-    sections = report_sections(tickets, year_rows, read_fines(spark, data_dir))
+    grouped_counts(year_rows).write.mode("errorifexists").parquet(f"{out_dir}/grouped_counts")
+    counts = spark.read.parquet(f"{out_dir}/grouped_counts")
+    sections = report_sections(tickets, year_rows, counts, read_fines(spark, data_dir))
     return reduce(DataFrame.unionByName, sections)
