@@ -8,7 +8,7 @@ autumn).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ticketlens.functions.clock import (
@@ -130,3 +130,17 @@ def weekday_time_bin_counts(spark: SparkSession, data_dir: str, year: int = DEFA
     df = with_time_bins(year_tickets(spark, data_dir, year))
     df = df.withColumn("weekday", weekday(issue_day("issue_date")))
     return frequencies(df, ["weekday", "time_bin"])
+
+
+def weekday_code_counts(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Tickets per ISO weekday (1 = Monday) and code, with the weekday's share of the code.
+
+    ``share_of_code`` sets codes of very different sizes side by side: a code written mostly
+    on weekdays shows five shares near a fifth and two near zero, whatever its volume. The
+    share is a window over the grouped counts (at most seven rows per code), never over the
+    tickets themselves; a NULL code is a group of its own.
+    """
+    df = year_tickets(spark, data_dir, year).withColumn("weekday", weekday(issue_day("issue_date")))
+    counts = frequencies(df, ["weekday", "violation_code"])
+    code_total = F.sum("n").over(Window.partitionBy("violation_code"))
+    return counts.withColumn("share_of_code", F.col("n") / code_total)
