@@ -1,9 +1,10 @@
 """Pricing operators: a fine per code and revenue estimates from counts.
 
-Revenue is always computed on counts, never on raw rows: tickets are first aggregated to
+Revenue per group of few values is computed on counts: tickets are first aggregated to
 ``(group, code)`` pairs, the pairs are priced by joining the fine lookup, and the priced
-pairs are summed per group. The join therefore sees at most one row per pair, whatever the
-ticket volume, and the lookup side is one row per code.
+pairs are summed per group, so the join sees at most one row per pair whatever the ticket
+volume. Revenue per group of many small values (plates) prices the rows through the
+broadcast lookup instead and aggregates once. The lookup side is one row per code.
 """
 
 from __future__ import annotations
@@ -42,18 +43,30 @@ def value_by_key(counts: DataFrame, rates: DataFrame, key: str, rate: str = "fin
 
 
 def revenue_by(df: DataFrame, rates: DataFrame, group: Sequence[str], key: str = "violation_code",
-               rate: str = "fine") -> DataFrame:
+               rate: str = "fine", price_rows: bool = False) -> DataFrame:
     """Per ``group``: rows ``n``, priced rows ``n_priced`` and ``amount``, the sum of fines.
 
     Rows whose code is NULL, has no rate row or a NULL rate are unpriced; ``amount`` is 0
-    when a group has no priced row. Plan: count ``(group, key)`` pairs (partial aggregation),
-    left-join the rate lookup to the pairs, then sum per group.
+    when a group has no priced row.
+
+    Two plans give the same answer. By default ``(group, key)`` pairs are counted first
+    (partial aggregation), the rate lookup is left-joined to the pairs and the priced pairs
+    are summed per group: right when groups are few (precincts, seasons), since each task
+    then ships a handful of pairs. With ``price_rows=True`` the lookup is left-joined to the
+    rows and the group is aggregated once: right when groups are many and small (plates),
+    where counting pairs would not shrink the data and would cost a second shuffle. The
+    lookup holds one row per code, so the planner's size check broadcasts it to the scan.
     """
     group = list(group)
-    pairs = df.groupBy(*group, key).agg(F.count(F.lit(1)).alias("__n"))
-    key_type = dict(pairs.dtypes)[key]
-    lookup = rates.select(F.col(key).cast(key_type).alias(key), F.col(rate).alias("__rate"))
-    priced = pairs.join(lookup, on=key, how="left")
+    if price_rows:
+        key_type = dict(df.dtypes)[key]
+        lookup = rates.select(F.col(key).cast(key_type).alias(key), F.col(rate).alias("__rate"))
+        priced = df.select(*group, key).join(lookup, on=key, how="left").withColumn("__n", F.lit(1))
+    else:
+        pairs = df.groupBy(*group, key).agg(F.count(F.lit(1)).alias("__n"))
+        key_type = dict(pairs.dtypes)[key]
+        lookup = rates.select(F.col(key).cast(key_type).alias(key), F.col(rate).alias("__rate"))
+        priced = pairs.join(lookup, on=key, how="left")
     has_rate = F.col("__rate").isNotNull()
     return priced.groupBy(*group).agg(
         F.sum("__n").cast("bigint").alias("n"),
