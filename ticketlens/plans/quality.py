@@ -1,4 +1,5 @@
-"""Data-quality checks across the feed: plate histories, conflicting states, make spellings."""
+"""Data-quality checks across the feed: plate histories, conflicting states, make spellings,
+and how soon plates come back."""
 
 from __future__ import annotations
 
@@ -53,3 +54,29 @@ def make_spelling_variants(spark: SparkSession, data_dir: str, year: int = DEFAU
     variants = F.count(F.lit(1)).over(Window.partitionBy("make_normal"))
     return (with_normal.withColumn("__variants", variants).where(F.col("__variants") >= 2)
             .select("make_normal", "vehicle_make", "n"))
+
+
+def plate_repeat_intervals(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """How soon ticketed plates are ticketed again, as a histogram of gaps in days.
+
+    A plate's tickets are its distinct summons numbers (copies and corrected versions of a
+    ticket count once per issue day). Every ticket of a plate after its first gives one gap:
+    the days since the plate's previous ticket, 0 for a second ticket on the same day.
+    Returns ``gap_days, n_tickets, n_plates``: tickets that came back after that gap, and
+    the plates they belong to. Placeholder and NULL plates are left out.
+
+    Tickets are first reduced to one row per (plate, issue day), so the window that orders a
+    plate's days sees at most one row per calendar day: a fleet plate holding a large share
+    of all tickets still gives a window partition of a few hundred rows.
+    """
+    df = _real_plates(year_tickets(spark, data_dir, year)).withColumn("__day", issue_day("issue_date"))
+    per_day = df.groupBy("plate_id", "__day").agg(F.count_distinct("summons_number").alias("__n"))
+    prev = F.lag("__day").over(Window.partitionBy("plate_id").orderBy("__day"))
+    with_prev = per_day.withColumn("__prev", prev)
+    gap = F.struct(F.datediff("__day", "__prev").alias("gap_days"),
+                   F.when(F.col("__prev").isNotNull(), F.lit(1)).otherwise(F.lit(0)).cast("bigint").alias("cnt"))
+    same_day = F.struct(F.lit(0).alias("gap_days"), (F.col("__n") - 1).cast("bigint").alias("cnt"))
+    gaps = (with_prev.select("plate_id", F.explode(F.array(gap, same_day)).alias("g"))
+            .where(F.col("g.cnt") > 0).select("plate_id", "g.gap_days", "g.cnt"))
+    return gaps.groupBy("gap_days").agg(F.sum("cnt").alias("n_tickets"),
+                                        F.count_distinct("plate_id").alias("n_plates"))
