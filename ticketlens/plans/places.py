@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticketlens.functions.clock import clock_hour
 from ticketlens.operators.frequency import frequencies
 from ticketlens.plans.common import DEFAULT_YEAR, year_tickets
 from ticketlens.sources.tables import BAD_PRECINCT, STATE_PLACEHOLDER, read_precincts
@@ -66,3 +67,20 @@ def precinct_mismatch_rate(spark: SparkSession, data_dir: str, year: int = DEFAU
     agg = df.groupBy("issuer_precinct").agg(
         F.count(F.lit(1)).alias("n"), F.count_if(elsewhere).cast("bigint").alias("n_elsewhere"))
     return agg.withColumn("share", F.col("n_elsewhere") / F.col("n"))
+
+
+def precinct_hour_profile(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Per violation precinct, tickets per hour of day and the hour's share of the precinct.
+
+    Tells precincts that write tickets around the clock from daytime ones. Precinct 0 and
+    NULL precincts are left out; an unreadable clock time is a NULL hour of its own, so a
+    precinct's shares add up to one. The share is a window over the grouped counts (at most
+    25 rows per precinct), never over the tickets.
+    """
+    from pyspark.sql import Window
+
+    df = year_tickets(spark, data_dir, year).where(_valid_precinct("violation_precinct"))
+    counts = frequencies(df.withColumn("hour_of_day", clock_hour("violation_time")),
+                         ["violation_precinct", "hour_of_day"])
+    precinct_n = F.sum("n").over(Window.partitionBy("violation_precinct"))
+    return counts.withColumn("share_of_precinct", F.col("n") / precinct_n)
