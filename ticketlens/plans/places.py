@@ -84,3 +84,28 @@ def precinct_hour_profile(spark: SparkSession, data_dir: str, year: int = DEFAUL
                          ["violation_precinct", "hour_of_day"])
     precinct_n = F.sum("n").over(Window.partitionBy("violation_precinct"))
     return counts.withColumn("share_of_precinct", F.col("n") / precinct_n)
+
+
+def out_of_state_code_mix(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Which codes out-of-state plates get more (or less) often than home-state plates.
+
+    Per violation code: tickets of home-state and of out-of-state plates, each as a share
+    of its side's tickets, and ``ratio = out_share / home_share`` (NULL when the code has no
+    home-state ticket). Placeholder and NULL states belong to neither side; NULL codes are
+    left out. One grouped count per code with both sides as conditional counts; the side
+    totals are window sums over that table of at most a hundred rows.
+    """
+    from pyspark.sql import Window
+
+    state = F.col("registration_state")
+    df = year_tickets(spark, data_dir, year).where(
+        state.isNotNull() & (state != STATE_PLACEHOLDER) & F.col("violation_code").isNotNull())
+    home = state == HOME_STATE
+    counts = df.groupBy("violation_code").agg(
+        F.count_if(home).cast("bigint").alias("n_home"), F.count_if(~home).cast("bigint").alias("n_out"))
+    everything = Window.partitionBy()
+    home_share = F.col("n_home") / F.sum("n_home").over(everything)
+    out_share = F.col("n_out") / F.sum("n_out").over(everything)
+    shares = counts.withColumns({"home_share": home_share, "out_share": out_share})
+    ratio = F.when(F.col("home_share") > 0, F.col("out_share") / F.col("home_share"))
+    return shares.withColumn("ratio", ratio)
