@@ -61,3 +61,18 @@ def test_top_key_restriction_is_broadcast(spark):
 def test_fill_value_is_a_scalar_subquery(spark):
     plan = _plan(rankings.state_frequency_repaired(spark, data_dir("sf0.001")))
     assert "Subquery" in plan and "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_plate_revenue_shuffles_once(spark):
+    plan = _plan(revenue.plate_fine_exposure(spark, data_dir("sf0.001")))
+    assert plan.count("Exchange hashpartitioning") == 1, plan
+    assert "BroadcastHashJoin" in plan, plan
+
+
+def test_plate_gaps_window_runs_over_grouped_days(spark):
+    from ticketlens.plans import quality
+
+    plan = _plan(quality.plate_repeat_intervals(spark, data_dir("sf0.001")))
+    window_at = plan.index("Window [")
+    below = plan[window_at:]
+    assert "HashAggregate(keys=[plate_id" in below, plan
