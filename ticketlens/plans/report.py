@@ -57,21 +57,28 @@ def _rows(df: DataFrame, section: str, item: Column, n: Column, grp: Column | No
 DIMENSIONS = ("violation_code", "vehicle_body_type", "vehicle_make", "violation_precinct", "issuer_precinct",
               "registration_state", "time_bin", "time_bin_compat", "season", "season_compat")
 GROUPING_SETS = {
-    "code": ("violation_code",),
     "body": ("vehicle_body_type",),
     "make": ("vehicle_make",),
     "violation_precinct": ("violation_precinct",),
-    "issuer_precinct": ("issuer_precinct",),
     "state": ("registration_state",),
-    "bin": ("time_bin",),
     "bin_code": ("time_bin", "violation_code"),
     "compat_bin_code": ("time_bin_compat", "violation_code"),
-    "season": ("season",),
     "compat_season": ("season_compat",),
     "season_code": ("season", "violation_code"),
     "precinct_code": ("issuer_precinct", "violation_code"),
 }
 
+#: Counts that are sums over a pair set instead of sets of their own: every ticket of the
+#: year has exactly one time bin (NULL included) and one season, so summing a pair table
+#: over its other key gives the single-key counts. Each set fewer is one expanded copy fewer
+#: of every row in the grouping-sets pass.
+DERIVED_SETS = {
+    "code": ("bin_code", "violation_code"),
+    "bin": ("bin_code", "time_bin"),
+    "season": ("season_code", "season"),
+    "issuer_precinct": ("precinct_code", "issuer_precinct"),
+}
+
 
 def _grouping_id(columns) -> int:
     """Spark's grouping id of a set: one bit per dimension, set when it is not grouped."""
@@ -102,6 +109,9 @@ def grouped_counts(year_rows: DataFrame) -> DataFrame:
 
 
 def _slice(counts: DataFrame, name: str) -> DataFrame:
+    if name in DERIVED_SETS:
+        base, key = DERIVED_SETS[name]
+        return _slice(counts, base).groupBy(key).agg(F.sum("n").alias("n"))
     cols = GROUPING_SETS[name]
     return counts.where(F.col("gid") == _grouping_id(cols)).select(*cols, "n")
 
