@@ -1,8 +1,10 @@
 """Run one analysis from the command line and write or show its result.
 
     python -m ticketlens top_violation_codes --data /path/to/tables --year 2016 --show 20
-    spark-submit --master yarn -m ticketlens ticket_eda_report --data hdfs:///tables \\
-        --out hdfs:///reports/2017
+
+    zip -r ticketlens.zip ticketlens
+    spark-submit --master yarn --py-files ticketlens.zip ticketlens/__main__.py \\
+        ticket_eda_report --data hdfs:///tables --out hdfs:///reports/2017
 
 Without ``--out`` the first ``--show`` rows are printed; with it the whole result is written
 as Parquet. The session comes from ``spark-submit`` (or a local one is started).
@@ -12,6 +14,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import os
 
 from ticketlens.plans import (
     approximate,
@@ -70,7 +73,10 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = SparkSession.getActiveSession()
     if spark is None:
-        spark = build_session(args.master or "local[*]")
+        # Under spark-submit the JVM starts first and hands Python its gateway port; the
+        # master then comes from spark-submit and must not be replaced by a local one.
+        submitted = "PYSPARK_GATEWAY_PORT" in os.environ
+        spark = build_session(args.master or (None if submitted else "local[*]"))
     else:
         for key, value in RECOMMENDED_CONF.items():
             # Only session settings can change on a running session.

@@ -23,14 +23,17 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app_name: str = "ticketlens",
+def build_session(master: str | None = "local[*]", app_name: str = "ticketlens",
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the recommended settings.
 
-    On a cluster pass the master URL of the cluster and leave ``shuffle_partitions`` unset so
-    that adaptive execution sizes shuffles from the data.
+    On a cluster pass the master URL of the cluster, or ``None`` to keep the one given to
+    ``spark-submit``, and leave ``shuffle_partitions`` unset so that adaptive execution
+    sizes shuffles from the data.
     """
-    builder = SparkSession.builder.master(master).appName(app_name)
+    builder = SparkSession.builder.appName(app_name)
+    if master is not None:
+        builder = builder.master(master)
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     if shuffle_partitions is not None:
