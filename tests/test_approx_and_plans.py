@@ -59,10 +59,24 @@ def test_top_key_restriction_is_broadcast(spark):
 
 
 def test_fill_value_is_a_scalar_subquery(spark):
-    plan = _plan(rankings.state_frequency_repaired(spark, data_dir("sf0.001")))
+    plan = _plan(rankings.impute_state_placeholder(spark, data_dir("sf0.001")))
     assert "Subquery" in plan and "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
+def _ticket_scans(plan):
+    return plan.count("tickets.parquet]")
+
+
+def test_count_only_repairs_and_top_key_rankings_read_the_tickets_once(spark):
+    path = data_dir("sf0.001")
+    for df in (rankings.state_frequency_repaired(spark, path), rankings.state_repair_audit(spark, path),
+               rankings.codes_in_top_precincts(spark, path), timebins.peak_bins_for_top_codes(spark, path),
+               timebins.peak_bin_per_code(spark, path), revenue.revenue_by_code(spark, path)):
+        plan = _plan(df)
+        assert _ticket_scans(plan) == 1, plan
+        assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, plan
+
+
 def test_plate_revenue_shuffles_once(spark):
     plan = _plan(revenue.plate_fine_exposure(spark, data_dir("sf0.001")))
     assert plan.count("Exchange hashpartitioning") == 1, plan

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketlens.functions.dates import in_year
@@ -56,6 +56,31 @@ def impute_sentinel(df: DataFrame, col: str, sentinel, value=None) -> DataFrame:
     return df.withColumn(col, repaired)
 
 
+def with_count_fill_value(counts: DataFrame, col: str, sentinel, by: str = "n",
+                          name: str = "fill_value") -> DataFrame:
+    """Add to a per-value count table (one row per value of ``col``) the value that would
+    replace ``sentinel``: the most frequent value other than the sentinel and NULL, ties to
+    the smaller value, NULL when there is none.
+
+    The choice is a window over the count table, which has one row per distinct value, so
+    questions that only need counts after the repair read the tickets once.
+    """
+    c = F.col(col)
+    real = c.isNotNull() & (c != F.lit(sentinel))
+    order = Window.orderBy(F.desc_nulls_last(F.when(real, F.col(by))), F.asc_nulls_last(c)).rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing)
+    return counts.withColumn(name, F.first(F.when(real, c), ignorenulls=True).over(order))
+
+
+def repaired_counts(counts: DataFrame, col: str, sentinel, by: str = "n") -> DataFrame:
+    """Counts per value of ``col`` after replacing ``sentinel`` as :func:`impute_sentinel`
+    does, computed from the counts per recorded value."""
+    c = F.col(col)
+    filled = with_count_fill_value(counts, col, sentinel, by, "__fill")
+    repaired = F.when(c == F.lit(sentinel), F.coalesce(F.col("__fill"), c)).otherwise(c)
+    return filled.groupBy(repaired.alias(col)).agg(F.sum(by).cast("bigint").alias(by))
+
+
 def exclude_values(df: DataFrame, col: str, values: Iterable) -> DataFrame:
     """Drop rows whose ``col`` is one of ``values``; NULL rows stay."""
     c = F.col(col)

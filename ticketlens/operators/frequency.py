@@ -62,6 +62,24 @@ def restrict_to_top_keys(df: DataFrame, key: str, k: int, exclude: Sequence = ()
     return kept.select(*df.columns)
 
 
+def restrict_counts_to_top_keys(counts: DataFrame, key: str, k: int, by: str = "n") -> DataFrame:
+    """Rows of a grouped table whose ``key`` is among the ``k`` keys with the largest total
+    ``by`` (ties: smaller key).
+
+    The counts are grouped finer than ``key`` (for example per precinct and code). Each row
+    gets its key's total from a window partitioned by key, and the keys are ranked by total
+    with a dense rank; a key's rows share one rank, so ranks up to ``k`` are the top keys.
+    Both windows run over the grouped table, never over tickets, and the rank limit is pushed
+    below the ranking's exchange, so only candidate rows gather for it. Unlike a join with
+    the top keys, nothing here lets the optimizer send the tickets through a second scan.
+    ``counts`` must not hold a NULL ``key``: filter the rows before counting.
+    """
+    with_total = counts.withColumn("__total", F.sum(by).over(Window.partitionBy(key)))
+    key_rank = F.dense_rank().over(Window.orderBy(F.desc("__total"), F.asc(key)))
+    ranked = with_total.withColumn("__key_rank", key_rank)
+    return ranked.where(F.col("__key_rank") <= k).drop("__total", "__key_rank")
+
+
 def rank_within(counts: DataFrame, group, by: str = "n", name: str = "rnk") -> DataFrame:
     """Dense rank of ``by`` descending within ``group``: ties share a rank, no gaps."""
     w = Window.partitionBy(*_cols(group)).orderBy(F.desc(by))

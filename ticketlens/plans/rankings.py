@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlens.operators.clean import exclude_values, impute_sentinel, most_frequent_value
+from ticketlens.operators.clean import exclude_values, impute_sentinel, repaired_counts, with_count_fill_value
 from ticketlens.operators.frequency import (
     cumulative_share,
     frequencies,
     non_null_frequencies,
+    rank_within,
+    restrict_counts_to_top_keys,
     restrict_to_top_keys,
     top_k,
     top_keys,
@@ -30,20 +32,28 @@ def impute_state_placeholder(spark: SparkSession, data_dir: str, year: int = DEF
 
 
 def state_frequency_repaired(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
-    """Tickets per registration state after the placeholder repair."""
-    return frequencies(impute_state_placeholder(spark, data_dir, year), "registration_state")
+    """Tickets per registration state after the placeholder repair.
+
+    Computed from the counts per recorded state: the fill value is the top real state of
+    that table and the placeholder's count moves to it, so the tickets are read once.
+    """
+    return repaired_counts(state_frequency(spark, data_dir, year), "registration_state", STATE_PLACEHOLDER)
 
 
 def state_repair_audit(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
-    """The placeholder, its fill value, how many rows it replaces and the year's rows."""
-    df = year_tickets(spark, data_dir, year)
-    fill = most_frequent_value(df, "registration_state", exclude=[STATE_PLACEHOLDER]).scalar()
-    counts = df.agg(
-        F.count_if(F.col("registration_state") == F.lit(STATE_PLACEHOLDER)).cast("bigint").alias("n_replaced"),
-        F.count(F.lit(1)).alias("n_rows"),
+    """The placeholder, its fill value, how many rows it replaces and the year's rows.
+
+    One pass: counts per recorded state, the fill value chosen over that table, then one
+    aggregate of it.
+    """
+    counts = with_count_fill_value(state_frequency(spark, data_dir, year), "registration_state", STATE_PLACEHOLDER)
+    is_placeholder = F.col("registration_state") == F.lit(STATE_PLACEHOLDER)
+    totals = counts.agg(
+        F.first("fill_value", ignorenulls=True).alias("fill_value"),
+        F.coalesce(F.sum(F.when(is_placeholder, F.col("n"))), F.lit(0)).cast("bigint").alias("n_replaced"),
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_rows"),
     )
-    return counts.select(F.lit(STATE_PLACEHOLDER).alias("placeholder"), fill.alias("fill_value"),
-                         "n_replaced", "n_rows")
+    return totals.select(F.lit(STATE_PLACEHOLDER).alias("placeholder"), "fill_value", "n_replaced", "n_rows")
 
 
 def _top(spark, data_dir, year, key, k, drop_bad=False):
@@ -83,8 +93,10 @@ def codes_in_top_precincts(spark: SparkSession, data_dir: str, year: int = DEFAU
                            n_precincts: int = 3) -> DataFrame:
     """Every violation code of the busiest issuing precincts, ranked within its precinct."""
     df = year_tickets(spark, data_dir, year)
-    busiest = restrict_to_top_keys(df, "issuer_precinct", n_precincts, exclude=[BAD_PRECINCT])
-    return top_n_per_group(busiest, "issuer_precinct", "violation_code", n=None)
+    df = df.where(F.col("issuer_precinct").isNotNull() & (F.col("issuer_precinct") != BAD_PRECINCT))
+    pairs = frequencies(df, ["issuer_precinct", "violation_code"])
+    busiest = restrict_counts_to_top_keys(pairs, "issuer_precinct", n_precincts)
+    return rank_within(busiest, "issuer_precinct")
 
 
 def precinct_top_codes(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, n: int = 3) -> DataFrame:

@@ -18,7 +18,12 @@ from ticketlens.functions.clock import (
     time_of_day_bin_compat,
 )
 from ticketlens.functions.dates import issue_day, season, season_compat, weekday
-from ticketlens.operators.frequency import frequencies, restrict_to_top_keys, top_k, top_n_per_group
+from ticketlens.operators.frequency import (
+    frequencies,
+    rank_within,
+    restrict_counts_to_top_keys,
+    top_n_per_group,
+)
 from ticketlens.plans.common import DEFAULT_YEAR, with_season, with_time_bins, year_tickets
 from ticketlens.sources.tables import read_tickets
 
@@ -73,11 +78,22 @@ def top_codes_by_time_bin_compat(spark: SparkSession, data_dir: str, year: int =
     return top_codes_by_time_bin(spark, data_dir, year, n, compat=True)
 
 
+def _code_bin_counts(spark: SparkSession, data_dir: str, year: int, compat: bool = False) -> DataFrame:
+    """Tickets per (code, time bin) of one year, NULL codes left out, NULL bins kept."""
+    df = year_tickets(spark, data_dir, year).where(F.col("violation_code").isNotNull())
+    return frequencies(with_time_bins(df, compat), ["violation_code", "time_bin"])
+
+
 def peak_bins_for_top_codes(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, k_codes: int = 3,
                             k_bins: int = 3, compat: bool = False) -> DataFrame:
-    """The ``k_bins`` busiest bins of the ``k_codes`` most common codes pooled together."""
-    top = restrict_to_top_keys(year_tickets(spark, data_dir, year), "violation_code", k_codes)
-    return top_k(with_time_bins(top, compat), "time_bin", k_bins)
+    """The ``k_bins`` busiest bins of the ``k_codes`` most common codes pooled together.
+
+    One pass: tickets per (code, bin), the top codes read off that table, their bins summed.
+    """
+    pairs = _code_bin_counts(spark, data_dir, year, compat)
+    pooled = restrict_counts_to_top_keys(pairs, "violation_code", k_codes).groupBy("time_bin").agg(
+        F.sum("n").cast("bigint").alias("n"))
+    return pooled.orderBy(F.desc("n"), F.asc_nulls_last("time_bin")).limit(k_bins)
 
 
 def peak_bins_for_top_codes_compat(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR,
@@ -87,9 +103,10 @@ def peak_bins_for_top_codes_compat(spark: SparkSession, data_dir: str, year: int
 
 def peak_bin_per_code(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, k_codes: int = 3,
                       n: int = 3) -> DataFrame:
-    """For each of the ``k_codes`` most common codes, its bins ranked separately."""
-    top = restrict_to_top_keys(year_tickets(spark, data_dir, year), "violation_code", k_codes)
-    return top_n_per_group(with_time_bins(top), "violation_code", "time_bin", n=n)
+    """For each of the ``k_codes`` most common codes, its bins ranked separately (one pass,
+    like :func:`peak_bins_for_top_codes`)."""
+    top = restrict_counts_to_top_keys(_code_bin_counts(spark, data_dir, year), "violation_code", k_codes)
+    return rank_within(top, "violation_code").where(F.col("rnk") <= n)
 
 
 def tickets_by_season(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR,

@@ -56,15 +56,17 @@ def top_codes_by_year(spark: SparkSession, data_dir: str, n: int = 3) -> DataFra
 
 
 def code_year_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each code's tickets per year against the calendar year before (0 if none)."""
+    """Each code's tickets per year against the calendar year before (0 if none).
+
+    The year before is a range window of exactly one year over the per-code yearly counts,
+    so a gap year gives 0 rather than an older year's count, and the tickets are read once.
+    """
     df = dated_tickets(spark, data_dir).where(F.col("violation_code").isNotNull())
     yearly = df.groupBy("violation_code", F.year("issue_day").alias("issue_year")).agg(
         F.count(F.lit(1)).alias("n"))
-    prev = yearly.select("violation_code", (F.col("issue_year") + 1).alias("issue_year"),
-                         F.col("n").alias("n_prev"))
-    joined = yearly.join(prev, ["violation_code", "issue_year"], "left")
-    n_prev = F.coalesce(F.col("n_prev"), F.lit(0).cast("bigint"))
-    return joined.select("violation_code", "issue_year", "n", n_prev.alias("n_prev"),
+    year_before = Window.partitionBy("violation_code").orderBy("issue_year").rangeBetween(-1, -1)
+    n_prev = F.coalesce(F.sum("n").over(year_before), F.lit(0)).cast("bigint")
+    return yearly.select("violation_code", "issue_year", "n", n_prev.alias("n_prev"),
                          (F.col("n") - n_prev).alias("change"))
 
 
