@@ -57,3 +57,35 @@ def test_counts_do_not_depend_on_partitioning(spark):
     b = sorted(frequencies(df.repartition(7), ["grp", "item"]).collect(), key=str)
     assert a == b
     assert frequencies(df, "grp").agg(F.sum("n")).first()[0] == df.count()
+
+
+def test_counts_restricted_to_top_keys_match_a_brute_force(spark):
+    from collections import Counter
+
+    from ticketlens.operators.frequency import restrict_counts_to_top_keys
+
+    # Made-up pairs: keys 1 and 2 tie on their totals, key 3 is one short, key 4 is small.
+    rows = [(1, "x")] * 4 + [(1, "y")] * 2 + [(2, "x")] * 6 + [(3, "z")] * 5 + [(4, "x")]
+    df = spark.createDataFrame(rows, "key int, item string")
+    pairs = frequencies(df, ["key", "item"])
+    for k in (1, 2, 3, 10):
+        got = sorted(tuple(r) for r in restrict_counts_to_top_keys(pairs, "key", k).collect())
+        totals = Counter(key for key, _ in rows)
+        top = [key for key, _ in sorted(totals.items(), key=lambda kv: (-kv[1], kv[0]))[:k]]
+        expected = sorted((key, item, n) for (key, item), n in Counter(rows).items() if key in top)
+        assert got == expected, k
+
+
+def test_repaired_counts_match_row_level_repair(spark):
+    from ticketlens.operators.clean import impute_sentinel, repaired_counts
+
+    # Made-up states: a tie for the most frequent real state, NULLs and the placeholder.
+    rows = [("NJ",)] * 3 + [("NY",)] * 3 + [("CT",)] + [("99",)] * 4 + [(None,)] * 2
+    df = spark.createDataFrame(rows, "state string")
+    by_rows = sorted((tuple(r) for r in frequencies(impute_sentinel(df, "state", "99"), "state").collect()), key=str)
+    by_counts = sorted((tuple(r) for r in repaired_counts(frequencies(df, "state"), "state", "99").collect()),
+                       key=str)
+    assert by_counts == by_rows and ("NJ", 7) in by_counts
+    only_placeholder = spark.createDataFrame([("99",), (None,)], "state string")
+    assert sorted(repaired_counts(frequencies(only_placeholder, "state"), "state", "99").collect(),
+                  key=str) == sorted(frequencies(only_placeholder, "state").collect(), key=str)
