@@ -46,12 +46,16 @@ def fill_value(df: DataFrame, col: str, sentinel) -> Column:
 
 
 def impute_sentinel(df: DataFrame, col: str, sentinel, value=None) -> DataFrame:
-    """Replace ``sentinel`` in ``col`` by ``value``, or by the most frequent other value.
+    """Replace ``sentinel`` in ``col`` by ``value`` (a literal or a column expression such as a
+    scalar subquery), or by the most frequent other value.
 
     NULL stays NULL. When no other value exists the column is left unchanged.
     """
     c = F.col(col)
-    fill = F.lit(value) if value is not None else fill_value(df, col, sentinel)
+    if value is None:
+        fill = fill_value(df, col, sentinel)
+    else:
+        fill = value if isinstance(value, Column) else F.lit(value)
     repaired = F.when(c == F.lit(sentinel), F.coalesce(fill, c)).otherwise(c)
     return df.withColumn(col, repaired)
 
