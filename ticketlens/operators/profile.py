@@ -28,13 +28,16 @@ def shape(df: DataFrame) -> DataFrame:
         "n_rows", F.lit(len(df.columns)).cast("int").alias("n_columns"))
 
 
-def uniqueness(df: DataFrame, key: str) -> DataFrame:
+def uniqueness(df: DataFrame, key: str, row_key: Sequence[str] | None = None) -> DataFrame:
     """Rows, distinct non-NULL keys and distinct whole rows (NULLs equal to NULLs).
 
-    One scan: rows are first grouped on all columns with their multiplicity (map-side
-    de-duplication happens before the shuffle), then the small result gives all three counts.
+    One scan: rows are first grouped with their multiplicity (map-side de-duplication happens
+    before the shuffle), then the grouped result gives all three counts. By default the rows
+    are grouped on all columns. When the table guarantees that rows equal on ``row_key`` are
+    copies, pass those columns (they must include ``key``): the shuffle then carries only
+    them instead of whole rows, with the same counts.
     """
-    cols = [F.col(f"`{c}`") for c in df.columns]
+    cols = [F.col(f"`{c}`") for c in (row_key or df.columns)]
     grouped = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("__copies"))
     return grouped.agg(
         F.sum("__copies").cast("bigint").alias("n_rows"),

@@ -9,7 +9,7 @@ from ticketlens.functions.dates import issue_day
 from ticketlens.operators import profile
 from ticketlens.operators.versions import pick_version
 from ticketlens.plans.common import DEFAULT_YEAR, year_tickets
-from ticketlens.sources.tables import TICKET_COLUMNS, read_tickets
+from ticketlens.sources.tables import TICKET_COLUMNS, TICKET_ROW_KEY, read_tickets
 
 
 def schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,8 +30,12 @@ def tickets_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ticket_totals(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
-    """Rows, distinct summons numbers and distinct whole rows of one year."""
-    return profile.uniqueness(year_tickets(spark, data_dir, year), "summons_number")
+    """Rows, distinct summons numbers and distinct whole rows of one year.
+
+    Feed rows equal on summons number and arrival time are copies, so whole rows are told
+    apart by those two columns and only they are shuffled.
+    """
+    return profile.uniqueness(year_tickets(spark, data_dir, year), "summons_number", TICKET_ROW_KEY)
 
 
 def cardinalities(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:

@@ -34,6 +34,7 @@ from ticketlens.sources.tables import (
     BAD_PRECINCT,
     STATE_PLACEHOLDER,
     TICKET_COLUMNS,
+    TICKET_ROW_KEY,
     read_fines,
     read_tickets,
 )
@@ -148,7 +149,7 @@ def report_sections(tickets: DataFrame, year_rows: DataFrame, counts: DataFrame,
     sections.append(_rows(shape, "rows", F.lit("all"), F.col("n"), value=F.lit(len(tickets.columns))))
     sections.append(_rows(by_year, "tickets_by_year", F.col("year"), F.col("n")))
 
-    totals = uniqueness(year_rows, "summons_number")
+    totals = uniqueness(year_rows, "summons_number", TICKET_ROW_KEY)
     sections.append(_rows(totals, "year_rows", F.lit("rows"), F.col("n_rows")))
     sections.append(_rows(totals, "year_rows", F.lit("distinct_summons"), F.col("n_distinct_keys")))
     sections.append(_rows(totals, "year_rows", F.lit("distinct_rows"), F.col("n_distinct_rows")))

@@ -38,6 +38,9 @@ TICKET_LINES_SCHEMA = T.StructType([
 ])
 
 #: Placeholder values the feed uses instead of NULL.
+#: Columns that identify a feed row: two rows equal on them are copies of one record.
+TICKET_ROW_KEY = ("summons_number", "ingested_at")
+
 STATE_PLACEHOLDER = "99"
 PLATE_PLACEHOLDER = "BLANKPLATE"
 BAD_PRECINCT = 0
