@@ -161,3 +161,21 @@ def weekday_code_counts(spark: SparkSession, data_dir: str, year: int = DEFAULT_
     counts = frequencies(df, ["weekday", "violation_code"])
     code_total = F.sum("n").over(Window.partitionBy("violation_code"))
     return counts.withColumn("share_of_code", F.col("n") / code_total)
+
+
+def code_peak_hour(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Each violation code's busiest hour of day and the share of its tickets in that hour.
+
+    Shares are of the code's tickets with a readable clock time; ties go to the earlier hour.
+    NULL codes and unreadable times are left out. Tickets are counted per (code, hour) first;
+    the ranking and the code totals are windows over that table, at most 24 rows per code.
+    """
+    df = year_tickets(spark, data_dir, year).withColumn("hour_of_day", clock_hour("violation_time"))
+    df = df.where(F.col("violation_code").isNotNull() & F.col("hour_of_day").isNotNull())
+    counts = frequencies(df, ["violation_code", "hour_of_day"])
+    by_code = Window.partitionBy("violation_code")
+    first = F.row_number().over(by_code.orderBy(F.desc("n"), F.asc("hour_of_day")))
+    ranked = counts.withColumns({"__first": first, "n_code": F.sum("n").over(by_code)})
+    return (ranked.where(F.col("__first") == 1)
+            .select("violation_code", F.col("hour_of_day").alias("peak_hour"), F.col("n").alias("n_peak"),
+                    "n_code", (F.col("n") / F.col("n_code")).alias("peak_share")))
