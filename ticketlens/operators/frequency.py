@@ -56,7 +56,10 @@ def restrict_to_top_keys(df: DataFrame, key: str, k: int, exclude: Sequence = ()
     """Rows of ``df`` whose ``key`` is among its ``k`` most frequent non-NULL values.
 
     The top keys are found from ``df`` itself and applied with a broadcast left-semi join;
-    the broadcast side is bounded by ``k`` rows whatever the data size.
+    the broadcast side is bounded by ``k`` rows whatever the data size. ``df`` is read twice:
+    once, pruned to ``key``, for the top keys and once for the rows. When only counts of the
+    kept rows are needed, count first and use :func:`restrict_counts_to_top_keys`, which
+    reads once.
     """
     kept = df.join(F.broadcast(top_keys(df, key, k, exclude)), on=key, how="left_semi")
     return kept.select(*df.columns)
