@@ -109,3 +109,27 @@ def out_of_state_code_mix(spark: SparkSession, data_dir: str, year: int = DEFAUL
     shares = counts.withColumns({"home_share": home_share, "out_share": out_share})
     ratio = F.when(F.col("home_share") > 0, F.col("out_share") / F.col("home_share"))
     return shares.withColumn("ratio", ratio)
+
+
+def borough_code_lift(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """How much more common each code is in a borough than city-wide.
+
+    Per (borough, code): tickets ``n``, the code's share of the borough's tickets and
+    ``lift = borough_share / (code rows / all rows)``, over tickets whose violation precinct
+    is a known precinct and whose code is not NULL. Tickets are counted per (precinct, code)
+    before the precinct lookup is joined, so the join sees one row per pair; the totals are
+    window sums over the (borough, code) table.
+    """
+    from pyspark.sql import Window
+
+    df = year_tickets(spark, data_dir, year).where(F.col("violation_code").isNotNull())
+    pairs = frequencies(df, ["violation_precinct", "violation_code"])
+    precincts = read_precincts(spark, data_dir).select(F.col("precinct").alias("violation_precinct"), "borough")
+    counts = (pairs.join(precincts, "violation_precinct")
+              .groupBy("borough", "violation_code").agg(F.sum("n").cast("bigint").alias("n")))
+    borough_n = F.sum("n").over(Window.partitionBy("borough"))
+    code_n = F.sum("n").over(Window.partitionBy("violation_code"))
+    total = F.sum("n").over(Window.partitionBy())
+    share = F.col("n") / borough_n
+    return counts.select("borough", "violation_code", "n", share.alias("borough_share"),
+                         (share / (code_n / total)).alias("lift"))
