@@ -211,3 +211,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of the whole ``documents`` table."""
     return near_duplicates(table(spark, data_dir, "documents"))
+
+
+def keep_one_of_each(docs: DataFrame) -> DataFrame:
+    """The documents without those whose group holds a smaller id, all columns kept."""
+    dropped = near_duplicates(docs).where("not kept").select(F.col("doc_id").alias("dropped_id")).distinct()
+    return docs.join(dropped, F.col("doc_id") == F.col("dropped_id"), "left_anti")
