@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -48,11 +50,15 @@ def shared_dir(spark: SparkSession) -> str:
 
     It is read from ``spark.checkpoint.dir`` (or the context's checkpoint folder). Jobs that
     write intermediate tables or streaming checkpoints place them under it, so a lost executor
-    or a restarted driver finds them again. A machine-local folder would not survive that.
+    or a restarted driver finds them again. A machine-local folder would not survive that, so
+    only a session on a local master gets one when nothing is configured.
     """
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
         value = spark.sparkContext.getCheckpointDir()
+    if not value and re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        value = tempfile.mkdtemp(prefix="run-")  # driver and executors are one process here
+        spark.sparkContext.setCheckpointDir(value)
     if not value:
         raise RuntimeError(
             "No shared folder configured: set spark.checkpoint.dir (or call "
