@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticketlens.llm.bloom import KEY_BITS, filter_words, holds
 from ticketlens.llm.components import connected_components
 from ticketlens.llm.hashing import shingle_hashes, text_bytes, word_hashes
 from ticketlens.llm.tables import stored, table
@@ -43,6 +44,9 @@ LIST_PAIRS = 32
 BLOCK_DOCS = 1000
 BLOCK_SHINGLES = 500_000
 
+#: Most 64-bit words of the filter that picks texts for the exact comparison: 8 MB.
+MOST_FILTER_WORDS = 1 << 20
+
 _COLUMNS = 4096
 
 
@@ -157,6 +161,14 @@ def _block_links(groups: DataFrame, sets: DataFrame) -> DataFrame:
     return met.groupBy("group", "low", "high").applyInPandas(_compare_blocks, "a long, b long")
 
 
+def _only(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The documents with a wanted id; a Bloom filter of bounded size spares most others the shuffle."""
+    wanted = stored(wanted, "near_duplicates")
+    words = min(max(wanted.count() * KEY_BITS // 64, 1), MOST_FILTER_WORDS)
+    bits = stored(filter_words(wanted.select(F.col("doc_id").alias("key")), 0, words), "near_duplicates")
+    return docs.where(holds(bits, words, F.col("doc_id"))).join(wanted, "doc_id", "left_semi")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Group documents that share three quarters of their five-word shingles, directly or in chains.
 
@@ -190,7 +202,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         tied.select(F.col("component").alias("doc_id"), F.col("component").alias("group")).distinct())
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).unionAll(groups.select("doc_id")).distinct()
-    sets = stored(docs.join(wanted, "doc_id", "left_semi").mapInArrow(
+    sets = stored(_only(docs, wanted).mapInArrow(
         _full_sets, "doc_id long, shingles array<long>"), "near_duplicates")
     left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("set_a"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("set_b"))

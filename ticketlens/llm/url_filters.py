@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticketlens.llm.bloom import KEY_BITS, filter_words, holds
 from ticketlens.llm.tables import stored, table
 
 #: Host and path prefix with the verdict; the longest rule that fits decides.
@@ -29,10 +30,7 @@ RULES = {
 #: Share of a host's pages that rules must block before the host itself is listed.
 LISTED_SHARE = 0.5
 
-#: Bits per key and hash functions of each filter (about one mistake in a hundred), and the most
-#: 64-bit words of one filter: 8 MB. Longer lists are split by key hash into several cascades.
-KEY_BITS = 10
-HASHES = 7
+#: Most 64-bit words of one filter: 8 MB. Longer lists are split by key hash into several cascades.
 MOST_WORDS = 1 << 20
 
 
@@ -57,20 +55,6 @@ def fitting_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return F.coalesce(*fits, F.lit(None).cast("string"))
 
 
-def _places(key: Column, level: int, words: int) -> list[Column]:
-    """Bit positions of a key in the filter of one level."""
-    return [F.pmod(F.xxhash64(key, F.lit(HASHES * level + i)), F.lit(64 * words)) for i in range(HASHES)]
-
-
-def _filter_words(keys: DataFrame, level: int, words: int) -> DataFrame:
-    """One row with the bits of a Bloom filter as an array of 64-bit words."""
-    bits = keys.select(F.explode(F.array(*_places(F.col("key"), level, words))).alias("bit"))
-    parts = bits.select(F.expr("bit div 64").alias("word"), F.expr("shiftleft(1L, cast(bit % 64 as int))").alias("bits"))
-    empty = keys.sparkSession.range(words).select(F.col("id").alias("word"), F.lit(0).cast("long").alias("bits"))
-    dense = parts.unionAll(empty).groupBy("word").agg(F.bit_or("bits").alias("bits"))
-    return dense.agg(F.sort_array(F.collect_list(F.struct("word", "bits")))["bits"].alias("bits"))
-
-
 class FilterCascade:
     """Exact membership of the keys of a fixed universe in a list.
 
@@ -83,17 +67,13 @@ class FilterCascade:
         inside, outside = keys.where("listed").select("key"), keys.where("not listed").select("key")
         while count := inside.count():
             words = math.ceil(count * KEY_BITS / 64)
-            bits = stored(_filter_words(inside, len(self.levels), words), "url_filters")
+            bits = stored(filter_words(inside, len(self.levels), words), "url_filters")
             self.levels.append((bits, words))
             mistaken = stored(outside.where(self._holds(F.col("key"), len(self.levels) - 1)), "url_filters")
             inside, outside = mistaken, inside
 
     def _holds(self, key: Column, level: int) -> Column:
-        bits, words = self.levels[level]
-        value = bits.scalar()
-        return reduce(Column.__and__, [
-            F.getbit(F.get(value, F.shiftright(place, 6).cast("int")), (place % 64).cast("int")) == 1
-            for place in _places(key, level, words)])
+        return holds(*self.levels[level], key, level)
 
     def contains(self, key: Column) -> Column:
         """Whether a key of the universe is listed."""
