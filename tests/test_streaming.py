@@ -5,6 +5,7 @@ import glob
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import normalise
 
@@ -73,3 +74,15 @@ def test_export_ingest_matches_batch_load(spark, scratch):
     exp_records, exp_quarantine = parse_export(lines)
     assert normalise(records.collect()) == normalise(exp_records.collect())
     assert normalise(quarantine.collect()) == normalise(exp_quarantine.collect())
+
+
+def test_copies_and_corrections_in_later_batches_never_pass(spark, scratch):
+    """Made-up feed: a ticket, then its copy and a corrected version with an earlier arrival."""
+    first = read_tickets(spark, data_dir("odd")).where("registration_state is not null").limit(1).collect()
+    rows = spark.createDataFrame(first, read_tickets(spark, data_dir("odd")).schema)
+    landing = f"{scratch}/landing"
+    earlier = rows.withColumn("ingested_at", F.col("ingested_at") - F.expr("interval 1 day")).withColumn("plate_id", F.lit("X"))
+    for batch in (rows, rows, earlier):
+        batch.coalesce(1).write.mode("append").parquet(landing)
+        jobs.start_dedup(spark, landing, f"{scratch}/out", f"{scratch}/cp").awaitTermination()
+    assert normalise(jobs.read_dedup(spark, f"{scratch}/out").collect()) == normalise(first)

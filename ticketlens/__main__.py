@@ -18,6 +18,7 @@ import os
 
 from ticketlens.plans import (
     approximate,
+    forecasts,
     loading,
     models,
     overview,
@@ -32,7 +33,7 @@ from ticketlens.plans import (
 )
 from ticketlens.session import RECOMMENDED_CONF, build_session
 
-MODULES = (overview, rankings, timebins, revenue, trends, places, quality, approximate, loading, models,
+MODULES = (overview, rankings, timebins, revenue, trends, places, quality, approximate, forecasts, loading, models,
            report, sql_views)
 
 #: Table-style analyses whose function name differs from the question's name.

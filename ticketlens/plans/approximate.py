@@ -11,9 +11,9 @@ from ticketlens.operators.sketches import approx_distinct_by, heavy_hitters, med
 from ticketlens.plans.common import DEFAULT_YEAR, year_tickets
 from ticketlens.sources.tables import PLATE_PLACEHOLDER
 
-#: Requested relative standard error of the HyperLogLog++ sketches. Spark sizes the sketch to
-#: 4096 registers for it (actual error about 1.6%), so three standard errors stay inside 5%.
-SKETCH_RSD = 0.02
+#: Requested relative standard error of the HyperLogLog++ sketches. Five of
+#: them stay inside the 5% that every group of a report must keep.
+SKETCH_RSD = 0.01
 
 
 def approx_cardinalities(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:

@@ -9,17 +9,17 @@ from ticketlens.functions.dates import issue_day
 from ticketlens.operators import profile
 from ticketlens.operators.versions import pick_version
 from ticketlens.plans.common import DEFAULT_YEAR, year_tickets
-from ticketlens.sources.tables import TICKET_COLUMNS, TICKET_ROW_KEY, read_tickets
+from ticketlens.sources.tables import TICKET_COLUMNS, TICKET_ROW_KEY, read_table, read_tickets
 
 
 def schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ticket table's columns with 1-based position and simple type name."""
-    return profile.schema_profile(spark, read_tickets(spark, data_dir))
+    return profile.schema_profile(spark, read_table(spark, data_dir, "tickets"))
 
 
 def dataset_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count (every repeat counted) and column count of the ticket table."""
-    return profile.shape(read_tickets(spark, data_dir))
+    return profile.shape(read_table(spark, data_dir, "tickets"))
 
 
 def tickets_by_year(spark: SparkSession, data_dir: str) -> DataFrame:

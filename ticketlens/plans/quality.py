@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ticketlens.functions.dates import issue_day
+from ticketlens.operators.versions import pick_version
 from ticketlens.plans.common import DEFAULT_YEAR, year_tickets
 from ticketlens.sources.tables import PLATE_PLACEHOLDER, STATE_PLACEHOLDER, read_tickets
 
@@ -85,11 +86,12 @@ def plate_repeat_intervals(spark: SparkSession, data_dir: str, year: int = DEFAU
 def plate_state_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plates whose recorded registration state changes over time, across the whole feed.
 
-    A plate's history is its distinct (issue day, real state) pairs, taken in day order (on
+    Only the latest version of each ticket counts, so a corrected record is no change. A
+    plate's history is its distinct (issue day, real state) pairs, taken in day order (on
     a day with two states, in state order). A change is a pair whose state differs from the
     previous pair's. Returns, for plates with at least one change: ``n_days`` with a real
     state, ``n_states``, ``n_changes``, ``first_day``, ``last_day`` and ``kind``:
-    ``switch`` for a single change between two states (a re-registration reads like this)
+    ``switch`` for a single change between two states on different days (a re-registration)
     and ``mixed`` otherwise (states going back and forth point to recording errors).
     Placeholder and NULL plates and states, and rows without a valid issue day, are left out.
 
@@ -97,8 +99,9 @@ def plate_state_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     plate with a large share of all tickets still gives a partition of a few hundred rows.
     """
     state = F.col("registration_state")
-    df = (_real_plates(read_tickets(spark, data_dir))
-          .where(state.isNotNull() & (state != STATE_PLACEHOLDER))
+    current = pick_version(read_tickets(spark, data_dir).select(
+        "summons_number", "plate_id", "registration_state", "issue_date", "ingested_at"))
+    df = (_real_plates(current).where(state.isNotNull() & (state != STATE_PLACEHOLDER))
           .withColumn("__day", issue_day("issue_date")).where(F.col("__day").isNotNull()))
     history = df.select("plate_id", "__day", "registration_state").distinct()
     prev = F.lag("registration_state").over(Window.partitionBy("plate_id").orderBy("__day", "registration_state"))
@@ -106,8 +109,10 @@ def plate_state_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     per_plate = history.withColumn("__changed", changed).groupBy("plate_id").agg(
         F.count_distinct("__day").alias("n_days"),
         F.count_distinct("registration_state").alias("n_states"),
+        F.count("*").alias("__pairs"),
         F.count_if("__changed").cast("bigint").alias("n_changes"),
         F.min("__day").alias("first_day"),
         F.max("__day").alias("last_day"))
-    kind = F.when((F.col("n_changes") == 1) & (F.col("n_states") == 2), F.lit("switch")).otherwise(F.lit("mixed"))
-    return per_plate.where(F.col("n_changes") >= 1).withColumn("kind", kind)
+    apart = F.col("__pairs") == F.col("n_days")  # no day with two states
+    kind = F.when((F.col("n_changes") == 1) & (F.col("n_states") == 2) & apart, F.lit("switch")).otherwise(F.lit("mixed"))
+    return per_plate.where(F.col("n_changes") >= 1).withColumn("kind", kind).drop("__pairs")

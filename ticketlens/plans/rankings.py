@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ticketlens.operators.clean import exclude_values, impute_sentinel, repaired_counts, with_count_fill_value
@@ -26,6 +26,32 @@ def state_frequency(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR
     return frequencies(year_tickets(spark, data_dir, year), "registration_state")
 
 
+def states_by_frequency(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """All registration states, the most ticketed first; ties in the order of the codes."""
+    return state_frequency(spark, data_dir, year).orderBy(F.desc("n"), F.asc_nulls_last("registration_state"))
+
+
+def codes_common_to_top_precincts(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, k: int = 3,
+                                  frequent: int = 3) -> DataFrame:
+    """Whether the frequent codes of the ``k`` busiest issuer precincts are common to them.
+
+    One row per code of rank 1 to ``frequent`` in at least one of them: ``n_precincts`` where it
+    is frequent and ``n``, its tickets in all of them. The tickets are read once and grouped by
+    precinct and code; everything else runs on that table.
+    """
+    valid = F.col("issuer_precinct").isNotNull() & (F.col("issuer_precinct") != BAD_PRECINCT)
+    counts = (year_tickets(spark, data_dir, year).where(valid)
+              .groupBy("issuer_precinct", "violation_code").agg(F.count(F.lit(1)).alias("c"))
+              .withColumn("total", F.sum("c").over(Window.partitionBy("issuer_precinct"))))
+    busiest = F.dense_rank().over(Window.orderBy(F.desc("total"), "issuer_precinct"))
+    rank = F.dense_rank().over(Window.partitionBy("issuer_precinct").orderBy(F.desc("c")))
+    ranked = (counts.withColumn("place", busiest).where(F.col("place") <= k)
+              .where(F.col("violation_code").isNotNull()).withColumn("rank", rank))
+    return (ranked.groupBy("violation_code")
+            .agg(F.count_if(F.col("rank") <= frequent).cast("int").alias("n_precincts"), F.sum("c").alias("n"))
+            .where(F.col("n_precincts") > 0))
+
+
 def impute_state_placeholder(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """One year's tickets with state placeholder '99' replaced by the most frequent real state."""
     return impute_sentinel(year_tickets(spark, data_dir, year), "registration_state", STATE_PLACEHOLDER)

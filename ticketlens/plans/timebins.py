@@ -17,7 +17,7 @@ from ticketlens.functions.clock import (
     time_of_day_bin,
     time_of_day_bin_compat,
 )
-from ticketlens.functions.dates import issue_day, season, season_compat, weekday
+from ticketlens.functions.dates import day_start_micros, issue_day, season, season_compat, weekday
 from ticketlens.operators.frequency import (
     frequencies,
     rank_within,
@@ -179,3 +179,17 @@ def code_peak_hour(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR)
     return (ranked.where(F.col("__first") == 1)
             .select("violation_code", F.col("hour_of_day").alias("peak_hour"), F.col("n").alias("n_peak"),
                     "n_code", (F.col("n") / F.col("n_code")).alias("peak_share")))
+
+
+def ticket_event_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The moment of every ticket's violation and the hours until its record reached the feed.
+
+    The moment joins the issue day with the clock text and is read as UTC whatever the session's
+    time zone; it is NULL, and so are the hours, when either is not valid.
+    """
+    minutes = clock_hour("violation_time") * 60 + F.substring("violation_time", 3, 2).try_cast("int")
+    micros = day_start_micros(issue_day("issue_date")) + minutes.cast("bigint") * 60_000_000
+    return (read_tickets(spark, data_dir).withColumn("__at", micros)
+            .select("summons_number", "issue_date", "violation_time", "ingested_at",
+                    F.timestamp_micros("__at").alias("event_at"),
+                    ((F.unix_micros("ingested_at") - F.col("__at")) / 3_600_000_000).alias("hours_to_feed")))

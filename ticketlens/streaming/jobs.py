@@ -79,9 +79,11 @@ def _version_stream(feed: DataFrame, latest: bool) -> DataFrame:
     """
     stamped = feed.withColumn("__seen_at", F.current_timestamp())
     row = F.struct(*[F.col(c) for c in TICKET_COLUMNS], F.col("__seen_at"))
-    pick = F.max_by if latest else F.min_by
+    # the first row ever seen stays first, whatever arrival time later copies and versions carry
+    chosen = (F.max_by(row, F.col("ingested_at")) if latest
+              else F.min_by(row, F.struct("__seen_at", "ingested_at")))
     return (stamped.groupBy("summons_number")
-            .agg(pick(row, F.col("ingested_at")).alias("r"),
+            .agg(chosen.alias("r"),
                  F.max("__seen_at").alias("__touched_at")))
 
 
