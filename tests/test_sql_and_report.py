@@ -40,6 +40,16 @@ def test_report_matches_the_analyses(spark, scratch):
                     for r in sections["codes_in_top_precincts"]}
     expected = {tuple(r) for r in rankings.codes_in_top_precincts(spark, path).where("rnk <= 3").collect()}
     assert in_precincts == expected
-    repaired = [(r["item"], r["n"]) for r in sections["top_states_repaired"]]
-    assert repaired == [tuple(r) for r in rankings.state_frequency_repaired(spark, path)
-                        .orderBy(F.desc("n"), F.asc_nulls_last("registration_state")).limit(5).collect()]
+    for section, analysis in (("states_recorded", rankings.state_frequency),
+                              ("states_repaired", rankings.state_frequency_repaired)):
+        listed = [(r["item"], r["n"]) for r in sections[section]]
+        assert normalise(listed) == normalise(analysis(spark, path).select("registration_state", "n").collect())
+
+
+def test_report_checks_uniqueness_once(spark):
+    tickets = spark.read.parquet(f"{data_dir('odd')}/tickets.parquet")
+    fines = spark.read.parquet(f"{data_dir('odd')}/fines.parquet")
+    sections = report.report_sections(tickets, tickets, report.grouped_counts(tickets), fines)
+    checks = [s for s in sections if "n_distinct_keys" in s._jdf.queryExecution().analyzed().toString()]
+    assert len(checks) == 1
+    assert {r["item"] for r in checks[0].collect()} == {"rows", "distinct_summons", "distinct_rows"}

@@ -150,9 +150,10 @@ def report_sections(tickets: DataFrame, year_rows: DataFrame, counts: DataFrame,
     sections.append(_rows(by_year, "tickets_by_year", F.col("year"), F.col("n")))
 
     totals = uniqueness(year_rows, "summons_number", TICKET_ROW_KEY)
-    sections.append(_rows(totals, "year_rows", F.lit("rows"), F.col("n_rows")))
-    sections.append(_rows(totals, "year_rows", F.lit("distinct_summons"), F.col("n_distinct_keys")))
-    sections.append(_rows(totals, "year_rows", F.lit("distinct_rows"), F.col("n_distinct_rows")))
+    figures = (("rows", "n_rows"), ("distinct_summons", "n_distinct_keys"), ("distinct_rows", "n_distinct_rows"))
+    laid_out = totals.select(F.inline(F.array(*[
+        F.struct(F.lit(item).alias("item"), F.col(n).alias("n")) for item, n in figures])))
+    sections.append(_rows(laid_out, "year_rows", F.col("item"), F.col("n")))
     for col, name in (("registration_state", "state"), ("violation_code", "code"),
                       ("violation_precinct", "violation_precinct")):
         distinct = _slice(counts, name).agg(F.count(F.col(col)).alias("n"))
@@ -165,8 +166,8 @@ def report_sections(tickets: DataFrame, year_rows: DataFrame, counts: DataFrame,
     repaired = (states.select(F.when(state == STATE_PLACEHOLDER, F.coalesce(fill, state)).otherwise(state)
                               .alias("registration_state"), "n")
                 .groupBy("registration_state").agg(F.sum("n").alias("n")))
-    sections.append(_top(states, "top_states_recorded", "registration_state", k))
-    sections.append(_top(repaired, "top_states_repaired", "registration_state", k))
+    sections.append(_rows(states, "states_recorded", state, F.col("n")))
+    sections.append(_rows(repaired, "states_repaired", state, F.col("n")))
     for key, name in (("violation_code", "code"), ("vehicle_body_type", "body"), ("vehicle_make", "make")):
         sections.append(_top(_slice(counts, name), f"top_{key}", key, k))
     for key in ("violation_precinct", "issuer_precinct"):
