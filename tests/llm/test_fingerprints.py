@@ -44,3 +44,17 @@ def test_containment_between_unequal_texts_and_union(monkeypatch):
     assert set(from_string(both)) == set(hashes["short"]) | set(hashes["other"])
     monkeypatch.setattr(fp, "BLOCK", 1000)  # long texts go through in blocks
     assert (kept_hashes(long) == hashes["long"]).all()
+
+
+def test_short_texts_have_fingerprints_of_their_own():
+    rng = random.Random(4)
+    texts = ["".join(rng.choices("abcdefghij ", k=size)) for size in range(1, 400) for _ in range(2)]
+    hashes = {text: kept_hashes(text) for text in texts}
+    assert len({to_string(h) for h in hashes.values()}) == len(hashes)
+    for text, other in zip(texts[60::2], texts[61::2], strict=True):
+        assert containment(hashes[text], hashes[other]) < 0.1
+        assert containment(hashes[text], kept_hashes(text[: -len(text) // 6] + other[: len(text) // 6])) > 0.3
+    for a, b in zip(texts, texts[5:], strict=False):
+        both = merged([to_string(hashes[a]), to_string(hashes[b])])
+        union = sorted(set(hashes[a]) | set(hashes[b]))
+        assert from_string(both).tolist() == [h for i, h in enumerate(union) if i < fp.FEWEST or h < 2**48 // fp.KEPT_ONE_IN]

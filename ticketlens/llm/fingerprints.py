@@ -1,9 +1,10 @@
 """Document fingerprints that stay comparable between texts of very different length.
 
 A fingerprint keeps the hash of every 12-byte window that falls below a fixed fraction of the
-hash range. Its size grows with the text, the union of two fingerprints is the fingerprint of
-both texts together, and the share of one that lies in another estimates how much of the
-shorter text the longer one contains.
+hash range, and at least the smallest few hashes, so that short texts have one of their own too.
+Its size grows with the text, two fingerprints can be merged into the fingerprint of both texts
+together, and the share of one that lies in another estimates how much of the shorter text the
+longer one contains.
 """
 
 from __future__ import annotations
@@ -20,12 +21,15 @@ from pyspark.sql import functions as F
 from ticketlens.llm.hashing import BLOCK, mix, powers
 from ticketlens.llm.tables import table
 
-#: Bytes per window, and the share of windows whose hash is kept: one in KEPT_ONE_IN.
+#: Bytes per window, the share of windows whose hash is kept (one in KEPT_ONE_IN, a power of
+#: two), and the number of smallest hashes kept in any case.
 WIDTH = 12
-KEPT_ONE_IN = 32
+KEPT_ONE_IN = 16
+FEWEST = 32
 
 #: Bytes stored per kept hash.
 _STORED = 6
+_LIMIT = np.uint64(2 ** (8 * _STORED) // KEPT_ONE_IN)
 _CODES = mix(np.arange(1, 257, dtype=np.uint64))
 
 
@@ -36,15 +40,19 @@ def _window_hashes(data: np.ndarray) -> np.ndarray:
     return mix((sums[width:] - sums[:-width]) * down[: len(data) - width + 1])
 
 
+def _smallest(hashes: np.ndarray) -> np.ndarray:
+    """Those of a text's hashes that its fingerprint keeps, sorted and each once."""
+    below = np.unique(hashes[hashes < _LIMIT])
+    return below if len(below) >= FEWEST else np.unique(hashes)[:FEWEST]
+
+
 def kept_hashes(text: str) -> np.ndarray:
     """The sorted hashes that form the fingerprint of a text, each below 2**48."""
     data = np.frombuffer(text.encode("utf-8", "replace"), dtype=np.uint8)
-    limit, shift = np.uint64(2**64 // KEPT_ONE_IN), np.uint64(64 - 8 * _STORED - KEPT_ONE_IN.bit_length() + 1)
     found = [np.empty(0, dtype=np.uint64)]
     for at in range(0, max(len(data) - WIDTH, 0) + 1 if len(data) else 0, BLOCK):
-        hashes = _window_hashes(data[at : at + BLOCK + WIDTH - 1])
-        found.append(hashes[hashes < limit] >> shift)
-    return np.unique(np.concatenate(found))
+        found.append(_smallest(_window_hashes(data[at : at + BLOCK + WIDTH - 1]) >> np.uint64(64 - 8 * _STORED)))
+    return found[-1] if len(found) <= 2 else _smallest(np.concatenate(found))
 
 
 def to_string(hashes: np.ndarray) -> str:
@@ -58,14 +66,24 @@ def from_string(fingerprint: str) -> np.ndarray:
 
 def merged(fingerprints: Iterable[str]) -> str:
     """The fingerprint of several texts taken together."""
-    return to_string(np.unique(np.concatenate([np.empty(0, np.uint64), *map(from_string, fingerprints)])))
+    return to_string(_smallest(np.concatenate([np.empty(0, np.uint64), *map(from_string, fingerprints)])))
+
+
+def _complete_below(hashes: np.ndarray) -> int:
+    """The bound under which a fingerprint holds every hash of its text."""
+    return 2 ** (8 * _STORED) if len(hashes) < FEWEST else max(int(_LIMIT), int(hashes[-1]) + 1)
 
 
 def containment(a: np.ndarray, b: np.ndarray) -> float:
-    """Share of the smaller fingerprint that the other one holds; 1 if both are empty."""
+    """Share of the smaller fingerprint that the other one holds; 1 if both are empty.
+
+    Only the range in which both are complete counts. If one has no hash there, the share is 0.
+    """
     if not len(a) or not len(b):
         return float(len(a) == len(b))
-    return len(np.intersect1d(a, b, assume_unique=True)) / min(len(a), len(b))
+    bound = np.uint64(min(_complete_below(a), _complete_below(b)))
+    a, b = a[: np.searchsorted(a, bound)], b[: np.searchsorted(b, bound)]
+    return len(np.intersect1d(a, b, assume_unique=True)) / max(1, min(len(a), len(b)))
 
 
 def _in_order(docs: DataFrame) -> DataFrame:
@@ -132,7 +150,7 @@ def fingerprint_texts(docs: DataFrame) -> DataFrame:
     fingerprint and that of its edited text, or of the next document).
 
     Null texts count as empty. Rows without an id come last, rows with equal ids follow each
-    other by text. Very short texts may keep no hash; two empty fingerprints count as alike. A
+    other by text. Only empty texts have an empty fingerprint; two of those count as alike. A
     single row is its own next document; an empty table gives an empty result.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"),
