@@ -40,6 +40,26 @@ def test_held_out_accuracy_and_odd_rows(spark):
     assert {r.doc_id for r in kept.collect()} >= {9004, None} and not {9001, 9002, 9003} & {r.doc_id for r in kept.collect()}
 
 
+def test_keeps_mixed_texts_and_drops_unlearned_languages(spark):
+    # made-up syllables of five invented languages, the last of which has no labelled text
+    syllables = SYLLABLES | {"dd": ["wyn", "llo", "gwe", "ydd"], "zz": ["vaf", "xop", "jub", "qez"]}
+    rng = random.Random(7)
+
+    def text(lang, size):
+        return " ".join("".join(rng.choices(syllables[lang], k=rng.randrange(1, 5))) for _ in range(size))
+
+    learned = ["aa", "bb", "cc", "dd"]
+    rows = [(i, text(learned[i % 4], 100), learned[i % 4], "s") for i in range(400)]
+    rows += [(1000 + i, "\n".join(text(lang, 100) for lang in learned), None, "s") for i in range(20)]
+    rows += [(2000 + i, text("zz", 100), None, "s") for i in range(20)]
+    for count in (4, 2):
+        docs = spark.createDataFrame([r for r in rows if r[2] is None or r[2] in learned[:count]], SCHEMA)
+        kept = {r.doc_id for r in keep_known_languages(docs).collect()}
+        assert not kept & set(range(2000, 2020))
+        assert kept >= {r[0] for r in rows if r[2] in learned[:count]}
+        assert count < 4 or kept >= set(range(1000, 1020))
+
+
 def test_nothing_to_learn_from(spark):
     assert identify_languages(spark.createDataFrame([], SCHEMA)).collect() == []
     rows = identify_languages(spark.createDataFrame([(1, "abc", None, "s")], SCHEMA)).collect()

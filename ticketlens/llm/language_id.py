@@ -3,7 +3,8 @@
 Filters of two to four bytes slide over windows of fixed length, the strongest response of each
 filter in a window is kept, and a softmax layer turns these into language probabilities. The
 network is trained with numpy on a bounded sample of labelled windows and then reads every
-window of every text. Because the first layer only looks bytes up, the trained filters become
+window of every text. It also learns to tell the languages from the same windows with their
+letters exchanged, which stand for all languages it has no texts of. Because the first layer only looks bytes up, the trained filters become
 one table per position, and a window costs a few additions per byte.
 """
 
@@ -33,8 +34,10 @@ WINDOWS_PER_DOC = 4
 EMBEDDING, FILTERS, WIDTHS = 8, 12, (2, 3, 4)
 PASSES, RATE, STEP_SIZE = 12, 0.01, 64
 
-#: Probability from which a document counts as written in one of the learned languages.
-ACCEPTED = 0.3
+#: Probability from which a window counts as written in learned languages, and the share of a
+#: text that such windows must make up.
+ACCEPTED = 0.9
+KNOWN_SHARE = 0.5
 UNKNOWN = "und"
 
 #: Upper case becomes lower case, and every other ASCII character a blank.
@@ -67,6 +70,14 @@ def _softmax(x: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=1, keepdims=True)
 
 
+def _disguised(rows: np.ndarray, seed: int = 0) -> np.ndarray:
+    """The windows in made-up languages: each has the letters a to z exchanged in its own way."""
+    rng = np.random.default_rng(seed)
+    letters = np.tile(np.arange(256, dtype=np.uint8), (len(rows), 1))
+    letters[:, 97:123] = rng.permuted(letters[:, 97:123], axis=1)
+    return np.take_along_axis(letters, rows.astype(np.intp), 1)
+
+
 class ByteNetwork:
     def __init__(self, languages: list[str], seed: int = 0) -> None:
         rng = np.random.default_rng(seed)
@@ -143,7 +154,8 @@ def train_network(docs: DataFrame) -> ByteNetwork | None:
 
     The sample takes up to DOCS_PER_LANGUAGE documents of every language, MOST_DOCS in all,
     chosen by a hash of their id, and WINDOWS_PER_DOC windows spread over the whole text of
-    each. Returns None if there is nothing to learn from.
+    each. The network's last class, UNKNOWN, stands for all other languages. Returns None if
+    there is nothing to learn from.
     """
     usable = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}") & ~held_out(F.col("doc_id")))
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "text")
@@ -160,34 +172,44 @@ def train_network(docs: DataFrame) -> ByteNetwork | None:
     if not rows:
         return None
     languages, numbers = np.unique(labels, return_inverse=True)
-    network = ByteNetwork(languages.tolist())
-    network.train(np.array(rows), numbers)
+    network = ByteNetwork([*languages.tolist(), UNKNOWN])
+    windows = np.array(rows)
+    network.train(np.concatenate([windows, _disguised(windows)]),
+                  np.concatenate([numbers, np.full(len(windows), len(languages))]))
     return network
 
 
 def _classifier(docs: DataFrame):
-    """A function from Arrow texts to predicted languages and scores, for use inside tasks."""
+    """A function for use inside tasks, from Arrow texts to predicted languages, their scores, and
+    the share of each text's letters that stand in windows of learned languages."""
     network = train_network(docs)
     model = network and (network.languages, network.tables(), network.weights["out"])
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def classify(texts: pa.Array) -> tuple[list[str], list[float]]:
-        languages, scores = [], []
+    def classify(texts: pa.Array) -> tuple[list[str], list[float], list[float]]:
+        languages, scores, known = [], [], []
         for data in text_bytes(texts):
             if shared.value is None or not _has_letter(data):
                 languages.append(UNKNOWN)
                 scores.append(0.0)
+                known.append(0.0)
                 continue
             names, tables, out = shared.value
-            total = np.zeros(len(names))
+            total, letters, certain = np.zeros(len(names)), 0, 0
             for at in range(0, len(data), BATCH * WINDOW):
                 part = data[at : at + BATCH * WINDOW]
                 filled = np.minimum(len(part) - np.arange(0, len(part), WINDOW), WINDOW)
-                total += filled @ _probabilities(_windows(part), tables, out)
-            best = int(total.argmax())
+                windows = _windows(part)
+                found = _probabilities(windows, tables, out)
+                total += filled @ found
+                written = np.count_nonzero(windows != 32, axis=1)
+                letters += int(written.sum())
+                certain += int(written[found[:, -1] <= 1 - ACCEPTED].sum())
+            best = int(total[:-1].argmax())
             languages.append(names[best])
             scores.append(min(1.0, float(total[best] / len(data))))
-        return languages, scores
+            known.append(certain / letters)
+        return languages, scores, known
 
     return classify
 
@@ -212,7 +234,7 @@ def identify_languages(docs: DataFrame) -> DataFrame:
 
     def predicted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            languages, scores = classify(batch.column(2))
+            languages, scores, _ = classify(batch.column(2))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(languages, pa.string()), pa.array(scores, pa.float64())],
                 ["doc_id", "held_out", "lang_pred", "score"])
@@ -222,17 +244,18 @@ def identify_languages(docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(docs: DataFrame) -> DataFrame:
-    """The documents written in a language that the corpus is labelled with, all columns kept.
+    """The documents written in languages that the corpus is labelled with, all columns kept.
 
-    Texts without letters go, and those whose best language scores under ACCEPTED.
+    Every window is judged on its own, so a text may mix languages. Texts without letters go,
+    and those with less than KNOWN_SHARE of their letters in windows of known languages.
     """
     classify = _classifier(docs)
     place = docs.columns.index("text")
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = classify(batch.column(place))[1]
-            yield batch.filter(pa.array([score >= ACCEPTED for score in scores], pa.bool_()))
+            known = classify(batch.column(place))[2]
+            yield batch.filter(pa.array([share >= KNOWN_SHARE for share in known], pa.bool_()))
 
     return docs.mapInArrow(kept, docs.schema)
 
