@@ -60,6 +60,13 @@ def test_keeps_mixed_texts_and_drops_unlearned_languages(spark):
         assert count < 4 or kept >= set(range(1000, 1020))
 
 
+def test_every_language_keeps_a_part_of_a_full_sample(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "MOST_DOCS", 30)
+    rows = [(i, f"text {i}", f"l{i % 15:02}", "s") for i in range(600)]
+    network = language_id.train_network(spark.createDataFrame(rows, SCHEMA))
+    assert network.languages == [*(f"l{i:02}" for i in range(15)), "und"]
+
+
 def test_nothing_to_learn_from(spark):
     assert identify_languages(spark.createDataFrame([], SCHEMA)).collect() == []
     rows = identify_languages(spark.createDataFrame([(1, "abc", None, "s")], SCHEMA)).collect()

@@ -152,9 +152,9 @@ def _probabilities(rows: np.ndarray, tables: np.ndarray, out: np.ndarray) -> np.
 def train_network(docs: DataFrame) -> ByteNetwork | None:
     """Train on a sample of the documents that have a language and are not held out.
 
-    The sample takes up to DOCS_PER_LANGUAGE documents of every language, MOST_DOCS in all,
-    chosen by a hash of their id, and WINDOWS_PER_DOC windows spread over the whole text of
-    each. The network's last class, UNKNOWN, stands for all other languages. Returns None if
+    The sample takes up to DOCS_PER_LANGUAGE documents of every language, chosen by a hash of
+    their id, and WINDOWS_PER_DOC windows spread over the whole text of each. Where that makes
+    more than MOST_DOCS in all, every language gives fewer. The network's last class, UNKNOWN, stands for all other languages. Returns None if
     there is nothing to learn from.
     """
     usable = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}") & ~held_out(F.col("doc_id")))
@@ -163,7 +163,8 @@ def train_network(docs: DataFrame) -> ByteNetwork | None:
     spans = F.transform(F.sequence(F.lit(0), F.lit(WINDOWS_PER_DOC - 1)), lambda i: F.substring(
         F.col("text"), (1 + F.floor(F.greatest(size - WINDOW, F.lit(0)) * i / (WINDOWS_PER_DOC - 1))).cast("int"), F.lit(WINDOW)))
     sample = (usable.select("lang", "text", "doc_id", spans.alias("spans"), F.row_number().over(order).alias("place"))
-              .where(F.col("place") <= DOCS_PER_LANGUAGE).select("place", "lang", "spans").limit(MOST_DOCS).collect())
+              .where(F.col("place") <= DOCS_PER_LANGUAGE).select("place", "lang", "spans")
+              .orderBy("place", "lang").limit(MOST_DOCS).collect())
     rows, labels = [], []
     for row in sorted(sample):
         for span in dict.fromkeys(row.spans):
