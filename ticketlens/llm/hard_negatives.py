@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketlens.llm.tables import stored
-from ticketlens.llm.vectors import finite, matrix, meet
+from ticketlens.llm.vectors import ROWS, finite, matrix, meet
 
 #: Positives of an anchor, and negatives for each of them.
 POSITIVES = 5
@@ -27,7 +27,7 @@ LEAST_PERCENT = 80
 #: Components are rounded down to steps of 1 / STEPS, which makes scores whole and ties real.
 STEPS = 256
 
-#: Anchors scored at once, and parts into which all rows, or those of a label, are split at least.
+#: Anchors scored at once, and parts into which all rows, and those of a label, are split at least.
 _AT_ONCE = 128
 _PARTS = 32
 _LABEL_PARTS = 8
@@ -132,8 +132,11 @@ def hard_negatives(rows: DataFrame, is_anchor: Column, vector: str = "embedding"
     chosen = stored(alike.groupBy("query_id").agg(F.sort_array(F.collect_list(
         F.struct("place", F.col("vec_id").alias("id"), "score"))).alias("positives")), "hard_negatives")
     limited = anchors.join(chosen, "query_id").select(
-        "query_id", F.col("label").alias("own_label"), "vector", F.col("positives.score").alias("limits"), F.lit(0).alias("all"))
-    unlike = _best(meet(vectors.withColumn("all", F.lit(0)), limited, "all", _fill_slots(negatives), schema, _PARTS), negatives)
+        "query_id", F.col("label").alias("own_label"), "vector", F.col("positives.score").alias("limits"))
+    parts = max(_PARTS, -(-vectors.count() // ROWS))
+    unlike = _best(meet(vectors.withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(parts))),
+                        limited.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long")))),
+                        "part", _fill_slots(negatives), schema), negatives)
     slots = unlike.groupBy("query_id").agg(F.sort_array(F.collect_list(
         F.struct((-F.col("score")).alias("below"), F.col("vec_id").alias("id"), "slot"))).alias("found"))
 
