@@ -50,13 +50,6 @@ def test_dedup_passes_each_summons_once(spark, feed, scratch):
     assert normalise(got.collect()) == normalise(expected.collect())
 
 
-def test_upsert_keeps_latest_version(spark, feed, scratch):
-    tickets, landing = feed
-    _run_in_pieces(jobs.start_upsert, spark, landing, f"{scratch}/out", f"{scratch}/cp", stops=3)
-    got = jobs.read_current(spark, f"{scratch}/out")
-    assert normalise(got.collect()) == normalise(pick_version(tickets, latest=True).collect())
-
-
 def test_daily_counts_survive_restarts(spark, feed, scratch):
     tickets, landing = feed
     _run_in_pieces(jobs.start_daily_code_counts, spark, landing, f"{scratch}/out", f"{scratch}/cp", stops=2)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def pick_version(df: DataFrame, key: str = "summons_number", version: str = "ingested_at",
+def pick_version(df: DataFrame, key: str | Sequence[str] = "summons_number", version: str = "ingested_at",
                  latest: bool = True) -> DataFrame:
     """The row with the greatest (``latest=True``) or smallest ``version`` per ``key``.
 
@@ -16,7 +18,8 @@ def pick_version(df: DataFrame, key: str = "summons_number", version: str = "ing
     version must be identical for the choice to be unique, as they are in the ticket feed.
     The columns keep their order.
     """
-    others = [c for c in df.columns if c != key]
+    keys = [key] if isinstance(key, str) else list(key)
+    others = [c for c in df.columns if c not in keys]
     pick = F.max_by if latest else F.min_by
-    chosen = df.groupBy(key).agg(pick(F.struct(*[F.col(c) for c in others]), F.col(version)).alias("__row"))
-    return chosen.select(*[F.col(key) if c == key else F.col(f"__row.{c}").alias(c) for c in df.columns])
+    chosen = df.groupBy(*keys).agg(pick(F.struct(*[F.col(c) for c in others]), F.col(version)).alias("__row"))
+    return chosen.select(*[F.col(c) if c in keys else F.col(f"__row.{c}").alias(c) for c in df.columns])

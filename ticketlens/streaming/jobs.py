@@ -22,7 +22,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ticketlens.functions.clock import clock_hour
 from ticketlens.functions.dates import day_start_micros, issue_day
-from ticketlens.operators.versions import pick_version
 from ticketlens.sources.csv_export import flatten_judged, judge_lines
 from ticketlens.sources.tables import RECORD_COLUMNS, TICKET_COLUMNS, TICKET_SCHEMA
 from ticketlens.streaming.feed import read_batches, read_export_lines, read_feed, start
@@ -67,10 +66,10 @@ def read_ingested(spark: SparkSession, out_dir: str) -> tuple[DataFrame, DataFra
     return records, quarantine
 
 
-# --------------------------------------------------------------------------- first / latest version
+# --------------------------------------------------------------------------- first version
 
-def _version_stream(feed: DataFrame, latest: bool) -> DataFrame:
-    """Per summons number, the earliest (or latest) row seen so far, with change markers.
+def _first_versions(feed: DataFrame) -> DataFrame:
+    """Per summons number, the first row seen, with change markers.
 
     ``current_timestamp()`` is the micro-batch's trigger time, stored in the offset log and
     reused when a batch is replayed. The chosen row carries the time it was seen; the group
@@ -80,8 +79,7 @@ def _version_stream(feed: DataFrame, latest: bool) -> DataFrame:
     stamped = feed.withColumn("__seen_at", F.current_timestamp())
     row = F.struct(*[F.col(c) for c in TICKET_COLUMNS], F.col("__seen_at"))
     # the first row ever seen stays first, whatever arrival time later copies and versions carry
-    chosen = (F.max_by(row, F.col("ingested_at")) if latest
-              else F.min_by(row, F.struct("__seen_at", "ingested_at")))
+    chosen = F.min_by(row, F.struct("__seen_at", "ingested_at"))
     return (stamped.groupBy("summons_number")
             .agg(chosen.alias("r"),
                  F.max("__seen_at").alias("__touched_at")))
@@ -100,7 +98,7 @@ def start_dedup(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_
                 files_per_batch: int = 1, available_now: bool = True,
                 processing_time: str | None = None) -> StreamingQuery:
     """Pass on each ticket once: the first record seen for every summons number."""
-    stream = _version_stream(read_feed(spark, landing_dir, files_per_batch), latest=False)
+    stream = _first_versions(read_feed(spark, landing_dir, files_per_batch))
     return start(stream, _changed_rows_writer(out_dir), checkpoint_dir, "update", available_now, processing_time)
 
 
@@ -109,32 +107,6 @@ def read_dedup(spark: SparkSession, out_dir: str) -> DataFrame:
     return read_batches(spark, out_dir, TICKET_SCHEMA).select(*TICKET_COLUMNS)
 
 
-def start_upsert(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
-                 files_per_batch: int = 1, available_now: bool = True,
-                 processing_time: str | None = None) -> StreamingQuery:
-    """Merge the feed into a current-state table keyed by summons number.
-
-    Each micro-batch appends the rows that became current (a new summons number, or a later
-    ``ingested_at`` than the stored one); equal or earlier versions change nothing, so a
-    replayed batch is harmless. The table is read with :func:`read_current`, which keeps the
-    latest change per key, and can be compacted with :func:`compact_current`.
-    """
-    stream = _version_stream(read_feed(spark, landing_dir, files_per_batch), latest=True)
-    return start(stream, _changed_rows_writer(out_dir), checkpoint_dir, "update", available_now, processing_time)
-
-
-def read_current(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The current-state table: for each summons number the latest merged row."""
-    changes = read_batches(spark, out_dir, TICKET_SCHEMA).select(*TICKET_COLUMNS)
-    return pick_version(changes, "summons_number", "ingested_at", latest=True)
-
-
-def compact_current(spark: SparkSession, out_dir: str, compacted_dir: str) -> DataFrame:
-    """Write the current-state table as one compact table and return it read back."""
-    read_current(spark, out_dir).write.mode("errorifexists").parquet(compacted_dir)
-    return spark.read.parquet(compacted_dir)
-
-
 # --------------------------------------------------------------------------- counts with lateness
 
 def on_time_daily(feed: DataFrame, lateness_days: int) -> DataFrame:
