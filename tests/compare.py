@@ -11,7 +11,7 @@ import duckdb
 import ticketlens
 
 SQL_DIR = Path(ticketlens.__file__).resolve().parent / "plans" / "sql"
-TABLES = ("tickets", "ticket_lines", "fines", "precincts")
+TABLES = ("tickets", "ticket_lines", "fines", "precincts", "issuance_log")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

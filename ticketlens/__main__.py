@@ -30,11 +30,12 @@ from ticketlens.plans import (
     sql_views,
     timebins,
     trends,
+    vehicles,
 )
 from ticketlens.session import RECOMMENDED_CONF, build_session
 
 MODULES = (overview, rankings, timebins, revenue, trends, places, quality, approximate, forecasts, loading, models,
-           report, sql_views)
+           report, sql_views, vehicles)
 
 #: Table-style analyses whose function name differs from the question's name.
 RENAMED = {

@@ -13,6 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ticketlens.functions.columns import as_col, bucketize
+from ticketlens.functions.dates import day_start_micros, issue_day
 
 #: Valid 12-hour clock text: hours 00-12, minutes 00-59, upper-case marker, nothing else.
 CLOCK_PATTERN = r"^(0[0-9]|1[0-2])[0-5][0-9][AP]\z"
@@ -40,6 +41,15 @@ def clock_hour(text) -> Column:
     return F.when(c.rlike(CLOCK_PATTERN), (hh % F.lit(12)) + pm).cast("int")
 
 
+def event_micros(day_text, clock_text) -> Column:
+    """The moment of a ticket in microseconds since the epoch: issue day and clock time read as UTC.
+
+    NULL when either text is not valid.
+    """
+    minutes = clock_hour(clock_text) * 60 + F.substring(as_col(clock_text), 3, 2).try_cast("int")
+    return day_start_micros(issue_day(day_text)) + minutes.cast("bigint") * 60_000_000
+
+
 def clock_hour_compat(text) -> Column:
     """Hour as the original script computes it: ``hh`` plus 12 whenever the marker is ``P``."""
     c = as_col(text)

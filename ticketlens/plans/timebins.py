@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from ticketlens.functions.clock import (
     clock_hour,
     clock_hour_compat,
+    event_micros,
     time_of_day_bin,
     time_of_day_bin_compat,
 )
-from ticketlens.functions.dates import day_start_micros, issue_day, season, season_compat, weekday
+from ticketlens.functions.dates import issue_day, season, season_compat, weekday
 from ticketlens.operators.frequency import (
     frequencies,
     rank_within,
@@ -187,9 +188,7 @@ def ticket_event_times(spark: SparkSession, data_dir: str) -> DataFrame:
     The moment joins the issue day with the clock text and is read as UTC whatever the session's
     time zone; it is NULL, and so are the hours, when either is not valid.
     """
-    minutes = clock_hour("violation_time") * 60 + F.substring("violation_time", 3, 2).try_cast("int")
-    micros = day_start_micros(issue_day("issue_date")) + minutes.cast("bigint") * 60_000_000
-    return (read_tickets(spark, data_dir).withColumn("__at", micros)
+    return (read_tickets(spark, data_dir).withColumn("__at", event_micros("issue_date", "violation_time"))
             .select("summons_number", "issue_date", "violation_time", "ingested_at",
                     F.timestamp_micros("__at").alias("event_at"),
                     ((F.unix_micros("ingested_at") - F.col("__at")) / 3_600_000_000).alias("hours_to_feed")))

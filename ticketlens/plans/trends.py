@@ -6,13 +6,13 @@ month, or year) and key; windows and self-joins then run over those small series
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ticketlens.functions.dates import day_start_micros, issue_day, utc_date
+from ticketlens.functions.dates import SEASON_MONTHS, day_start_micros, issue_day, season, utc_date
 from ticketlens.operators.frequency import frequencies, top_n_per_group
 from ticketlens.plans.common import dated_tickets
-from ticketlens.sources.tables import read_tickets
+from ticketlens.sources.tables import read_table, read_tickets
 
 #: A record counts as late when it reaches the feed this many days or more after its issue day.
 LATE_AFTER_DAYS = 30
@@ -86,3 +86,31 @@ def late_arrival_profile(spark: SparkSession, data_dir: str, late_after_days: in
             .agg(F.count(F.lit(1)).alias("n"),
                  F.count_if(day.isNull()).cast("bigint").alias("n_no_day"),
                  F.count_if(is_late).cast("bigint").alias("n_late")))
+
+
+def season_index_by_code(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much more or less often than usual each violation code is ticketed per season.
+
+    Reads the issuance log, each ticket once. ``season_index`` is the code's tickets per day of the
+    season over its tickets per day of the whole log: 1 is as often as usual. Days are calendar days
+    from the log's first to its last, with or without tickets, so a season covered twice does not
+    look busier than one covered once. A code has a row for every covered season.
+    """
+    log = read_table(spark, data_dir, "issuance_log").select("summons_number", "issued_on", "violation_code").distinct()
+    in_season = {name: season(F.month("issued_on")) == name for name in SEASON_MONTHS}
+    codes = log.groupBy("violation_code").agg(
+        F.min("issued_on").alias("first"), F.max("issued_on").alias("last"), F.count("*").alias("n_all"),
+        *[F.count_if(within).alias(name) for name, within in in_season.items()])
+    everywhere = Window.partitionBy()  # a row per violation code
+    days = F.sequence(F.min("first").over(everywhere), F.max("last").over(everywhere))
+    covered = codes.withColumn("days", days)
+
+    def of_season(name: str) -> Column:
+        n_days = F.size(F.filter("days", lambda day: F.month(day).isin(*SEASON_MONTHS[name])))
+        return F.struct(F.lit(name).alias("season"), F.col(name).alias("n"), n_days.cast("long").alias("n_days"))
+
+    rows = covered.where("violation_code is not null").select(
+        "violation_code", "n_all", F.size("days").alias("all_days"), F.inline(F.array(*map(of_season, SEASON_MONTHS))))
+    return rows.where("n_days > 0").select(
+        "season", "violation_code", "n", "n_days",
+        (F.col("n") / F.col("n_days") / (F.col("n_all") / F.col("all_days"))).alias("season_index"))

@@ -12,7 +12,6 @@ are, so that running readers can finish.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +19,9 @@ from pyspark.sql import types as T
 
 from ticketlens.streaming.feed import read_batches
 
+#: Stands in the log for a table that is not split into buckets.
+WHOLE = -1
+
 #: Buckets of a new store. A bucket is written by one task, so choose so many that each holds a few
 #: hundred megabytes when the table has its full size; a store keeps the number it began with.
 BUCKETS = 16
@@ -50,7 +52,7 @@ class BucketStore:
         """The published rows of a table, or only those in the buckets of other rows."""
         wanted = None if touched_by is None else {r["bucket"] for r in touched_by.select("bucket").distinct().collect()}
         schema = T.StructType([f for f in schema.fields if f.name != "bucket"] + [T.StructField("bucket", T.IntegerType())])
-        paths = [f"{self.folder}/{table}/written={written}/bucket={bucket}"
+        paths = [f"{self.folder}/{table}/written={written}" + (f"/bucket={bucket}" if bucket != WHOLE else "")
                  for (name, bucket), written in sorted(self._current.items())
                  if name == table and (wanted is None or bucket in wanted)]
         if not paths:
@@ -67,6 +69,12 @@ class BucketStore:
         self._pending += [(table, r["bucket"], written) for r in found.select("bucket").distinct().collect()]
         return found
 
+    def replace(self, table: str, rows: DataFrame, *partitions: str) -> None:
+        """Write a whole table, divided by ``partitions`` instead of buckets, to be published later."""
+        written = uuid.uuid4().hex
+        rows.write.partitionBy(*partitions).parquet(f"{self.folder}/{table}/written={written}")
+        self._pending.append((table, WHOLE, written))
+
     def publish(self, spark: SparkSession) -> None:
         """Make all buckets written since the last time current, in one step."""
         if self._pending:
