@@ -83,6 +83,44 @@ def test_blocks_find_the_same_links_whatever_their_size(spark, monkeypatch):
     assert {r[0]: tuple(r[1:]) for r in result(spark, rows)} == brute_force(rows)
 
 
+def test_work_on_copies_of_a_template_grows_with_their_number(spark, monkeypatch):
+    """Made-up copies of one text with a few edited words; blocks hold 100 of them."""
+    monkeypatch.setattr(nd, "BLOCK_DOCS", 100)
+    compared = {}
+    for count in (400, 4000):
+        rng = random.Random(count)
+        base = [f"w{i}" for i in range(200)]
+        rows = [(i, edited(base, rng, rng.randrange(4))) for i in range(count)]
+        docs = spark.createDataFrame(rows, "doc_id long, text string")
+        sets = docs.mapInArrow(nd._full_sets, "doc_id long, shingles array<long>").cache()
+        pairs = spark.sparkContext.accumulator(0)
+
+        def counted(found, pairs=pairs):
+            def inner(left, right, linked):
+                pairs.add(linked.size)
+                return found(left, right, linked)
+            return inner
+
+        with monkeypatch.context() as patch:
+            patch.setattr(nd, "_each", counted(nd._each))
+            patch.setattr(nd, "_tied", counted(nd._tied))
+            links = nd._group_links(docs.select(nd.F.lit(0).cast("long").alias("group"), "doc_id"), sets)
+            found = connected_components(links)
+            assert found.count() == count - 1 and found.agg({"component": "max"}).first()[0] == 0
+        compared[count] = pairs.value
+    assert compared[4000] < 15 * compared[400]
+
+
+def test_one_of_each_is_kept_with_all_its_columns(spark):
+    text = "six words are in this text"
+    rows = [(4, "x", text), (None, "x", text), (2, "y", text), (2, "z", text), (9, "x", None), (8, "x", None)]
+    docs = spark.createDataFrame(rows, "doc_id int, dropped_id string, text string")
+    kept = nd.keep_one_of_each(docs)
+    assert kept.columns == docs.columns and sorted(map(tuple, kept.collect()), key=str) == sorted(
+        [r for r in rows if r[0] != 4], key=str)
+    assert nd.keep_one_of_each(docs.limit(0)).collect() == []
+
+
 def test_null_ids_repeated_rows_and_empty_tables(spark):
     text = "six words are in this text"
     rows = result(spark, [(None, text), (4, text), (4, text), (9, text)])

@@ -10,19 +10,20 @@ found in thousands of otherwise different documents therefore creates no candida
 with equal shingle sets are folded into one before any of this.
 
 Values that many different texts retain (a template with thousands of edited copies) do not
-expand into pairs. Their documents are cut into blocks of bounded size, every block meets every
-other block of its group in a task of its own, and only the links that connect come back.
+expand into pairs. All documents of such a group are compared with a few representatives, which
+ties most of them together. Only the documents left over still meet the whole group, in blocks of
+bounded size, so the work grows with the number of copies and no link is missed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ticketlens.llm.bloom import KEY_BITS, filter_words, holds
@@ -43,6 +44,8 @@ EXACT_SIZE = SKETCH * SIMILAR_PERCENT // 100
 LIST_PAIRS = 32
 BLOCK_DOCS = 1000
 BLOCK_SHINGLES = 500_000
+#: Representatives of a crowded group.
+REPRESENTATIVES = 32
 
 #: Most 64-bit words of the filter that picks texts for the exact comparison: 8 MB.
 MOST_FILTER_WORDS = 1 << 20
@@ -71,11 +74,15 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for row, data in enumerate(text_bytes(batch.column(1))):
-            full = _shingle_set(data)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).slice(row, 1), pa.ListArray.from_arrays(np.array([0, len(full)], np.int32), full)],
-                ["doc_id", "shingles"])
+        first, kept = 0, []
+        for row, data in enumerate(text_bytes(batch.column(1)), start=1):
+            kept.append(_shingle_set(data))
+            if row == batch.num_rows or sum(map(len, kept)) >= BLOCK_SHINGLES:
+                ends = np.cumsum([0, *map(len, kept)], dtype=np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(first, row - first), pa.ListArray.from_arrays(ends, np.concatenate(kept))],
+                    ["doc_id", "shingles"])
+                first, kept = row, []
 
 
 def _rare_postings(distinct: DataFrame) -> DataFrame:
@@ -127,16 +134,9 @@ def _linked(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     return 100 * common >= SIMILAR_PERCENT * union
 
 
-def _compare_blocks(rows: pd.DataFrame) -> pd.DataFrame:
+def _tied(left: np.ndarray, right: np.ndarray, linked: np.ndarray) -> pd.DataFrame:
     """Links between two blocks, each document tied to the smallest id it reaches in them."""
-    first = rows["block"].to_numpy() == rows["low"].to_numpy()
-    second = rows["block"].to_numpy() == rows["high"].to_numpy()
-    if not first.any() or not second.any():
-        return pd.DataFrame({"a": [], "b": []}, dtype="int64")
-    ids = rows["doc_id"].to_numpy()
-    sets = rows["shingles"].to_numpy()
-    linked = _linked(list(sets[first]), list(sets[second]))
-    up, down = ids[first].copy(), ids[second].copy()
+    up, down = left.copy(), right.copy()
     far = np.iinfo(np.int64).max
     while True:
         new_up = np.minimum(up, np.where(linked, down[None, :], far).min(axis=1))
@@ -144,21 +144,63 @@ def _compare_blocks(rows: pd.DataFrame) -> pd.DataFrame:
         if (new_up == up).all() and (new_down == down).all():
             break
         up, down = new_up, new_down
-    out = pd.DataFrame({"a": np.concatenate([ids[first], ids[second]]), "b": np.concatenate([up, down])})
-    return out[out["a"] != out["b"]].drop_duplicates()
+    return pd.DataFrame({"a": np.concatenate([left, right]), "b": np.concatenate([up, down])})
+
+
+def _each(left: np.ndarray, right: np.ndarray, linked: np.ndarray) -> pd.DataFrame:
+    """Every link between two blocks."""
+    first, second = np.nonzero(linked)
+    return pd.DataFrame({"a": left[first], "b": right[second]})
+
+
+def _compare(left: DataFrame, right: DataFrame, found: Callable[[np.ndarray, np.ndarray, np.ndarray], pd.DataFrame]) -> DataFrame:
+    """Links between two sides of every group, two bounded blocks at a time.
+
+    Both sides have ``group``, ``doc_id`` and ``shingles``. Returns ``group, a, b``.
+    """
+    def blocks(side: DataFrame, name: str) -> DataFrame:
+        return side.groupBy("group").agg(F.greatest(F.ceil(F.count("*") / BLOCK_DOCS), F.ceil(
+            F.sum(F.size("shingles")) / BLOCK_SHINGLES), F.lit(1)).cast("int").alias(name))
+
+    sizes = stored(blocks(left, "left_blocks").join(blocks(right, "right_blocks"), "group"), "near_duplicates")
 
+    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+        return (side.join(sizes, "group").withColumn(own, F.pmod(F.xxhash64("doc_id"), f"{own}_blocks").cast("int"))
+                .withColumn(other, F.explode(F.expr(f"sequence(0, {other}_blocks - 1)")))
+                .select("group", "left", "right", F.lit(own).alias("side"), "doc_id", "shingles"))
 
-def _block_links(groups: DataFrame, sets: DataFrame) -> DataFrame:
-    """Exact links within groups of any size, two bounded blocks at a time."""
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        a, b = (rows[rows["side"] == side] for side in ("left", "right"))
+        if a.empty or b.empty:
+            return pd.DataFrame({"group": [], "a": [], "b": []}, dtype="int64")
+        links = found(a["doc_id"].to_numpy(), b["doc_id"].to_numpy(), _linked(list(a["shingles"]), list(b["shingles"])))
+        links = links[links["a"] != links["b"]].drop_duplicates()
+        return links.assign(group=a["group"].iloc[0])[["group", "a", "b"]]
+
+    return (dealt(left, "left", "right").unionAll(dealt(right, "right", "left")).groupBy("group", "left", "right")
+            .applyInPandas(compare, "group long, a long, b long"))
+
+
+def _group_links(groups: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links that connect all that is alike within groups of any size.
+
+    The hub is the representative with most links. What it reaches, directly or through another
+    representative, hangs together and needs no more comparisons among itself.
+    """
     members = groups.join(sets, "doc_id").select("group", "doc_id", "shingles")
-    sizes = members.groupBy("group").agg(F.greatest(
-        F.ceil(F.count("*") / BLOCK_DOCS), F.ceil(F.sum(F.size("shingles")) / BLOCK_SHINGLES)).cast("int").alias("blocks"))
-    met = (members.join(sizes, "group")
-           .withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
-           .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
-           .select("group", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-                   "block", "doc_id", "shingles"))
-    return met.groupBy("group", "low", "high").applyInPandas(_compare_blocks, "a long, b long")
+    order = Window.partitionBy("group").orderBy(F.xxhash64("doc_id"))
+    chosen = stored(groups.withColumn("place", F.row_number().over(order)).where(F.col("place") <= REPRESENTATIVES)
+                    .select("group", "doc_id"), "near_duplicates")
+    direct = stored(_compare(members, chosen.join(sets, "doc_id"), _each), "near_duplicates")
+    hubs = direct.groupBy("group", "b").agg(F.count("*").alias("n")).groupBy("group").agg(
+        F.max_by("b", F.struct("n", "b")).alias("hub"))
+    near = direct.join(hubs, "group").where("b = hub").select("group", F.col("a").alias("b")).unionAll(
+        hubs.select("group", F.col("hub").alias("b")))
+    together = direct.join(near, ["group", "b"]).select("group", F.col("a").alias("doc_id")).unionAll(
+        near.select("group", F.col("b").alias("doc_id"))).distinct()
+    left_over = stored(groups.join(together, ["group", "doc_id"], "left_anti"), "near_duplicates")
+    rest = _compare(left_over.join(sets, "doc_id").select("group", "doc_id", "shingles"), members, _tied)
+    return direct.unionAll(rest).select("a", "b")
 
 
 def _only(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -187,7 +229,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         _sketches, "doc_id long, n_shingles long, set_key binary, sketch array<long>"), "near_duplicates")
     worded = sketches.where("n_shingles > 0 and doc_id is not null")
     first = worded.groupBy("set_key").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
-    distinct = stored(worded.join(first, "set_key").where("doc_id = first_id")
+    distinct = stored(worded.join(first.withColumnRenamed("first_id", "doc_id"), ["set_key", "doc_id"])
                       .select("doc_id", "sketch").dropDuplicates(["doc_id", "sketch"]), "near_duplicates")
     postings = stored(_rare_postings(distinct), "near_duplicates")
     listed = postings.groupBy("value").agg(F.count("*").alias("here"), F.min("doc_id").alias("low"))
@@ -209,7 +251,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     common = F.size(F.array_intersect("set_a", "set_b"))
     union = F.size("set_a") + F.size("set_b") - common
     exact = pairs.join(left, "a").join(right, "b").where(common * 100 >= union * SIMILAR_PERCENT).select("a", "b")
-    components = connected_components(exact.unionAll(_block_links(groups, sets)))
+    components = connected_components(exact.unionAll(_group_links(groups, sets)))
 
     merged = (first.join(components, F.col("first_id") == F.col("node"), "left")
               .where("copies > 1 or component is not null")
@@ -226,6 +268,10 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """The documents without those whose group holds a smaller id, all columns kept."""
-    dropped = near_duplicates(docs).where("not kept").select(F.col("doc_id").alias("dropped_id")).distinct()
-    return docs.join(dropped, F.col("doc_id") == F.col("dropped_id"), "left_anti")
+    """The documents without those whose group holds a smaller id, all columns kept.
+
+    Rows with a null id and texts without a word stay, as do all rows of an id that is kept. An empty
+    table gives an empty result.
+    """
+    dropped = near_duplicates(docs).where("not kept").select("doc_id").distinct()
+    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
