@@ -58,3 +58,35 @@ def test_label_model_corrects_wrong_labels():
     labels = truth ^ (rng.random(3000) < 0.05)
     posterior = label_model(votes, labels.astype(int))
     assert np.mean((posterior > 0.5) == truth) > 0.995 > np.mean(labels == truth)
+
+
+def test_unlabelled_documents_teach_what_few_labels_cannot(spark):
+    """Made-up texts; toxic ones hold some of thirty invented insults, and few texts have a label."""
+    rng = random.Random(12)
+    insults = ["zo" + a + b for a in "bdfgkl" for b in ("rg", "xt", "mp", "nd", "sk")]
+    rows, truth = [], {}
+    for i in range(4000):
+        words = ["".join(rng.choices(["ka", "to", "mi", "ru", "se"], k=rng.randrange(2, 5))) for _ in range(40)]
+        truth[i] = int(i % 6 == 0)
+        if truth[i]:
+            words[:3] = rng.sample(insults, 3)
+            rng.shuffle(words)
+        rows.append((i, " ".join(words), 0.5))
+    docs = spark.createDataFrame(rows, DOCS)
+    labels = spark.createDataFrame([(i, truth[i], 1, None) for i in range(200)], LABELS)
+
+    def right(unlabelled):
+        held = score_toxicity(docs, labels, unlabelled).where("held_out and doc_id >= 200").collect()
+        return sum(r.predicted == truth[r.doc_id] for r in held) / len(held)
+
+    alone, together = right(0), right(3000)
+    assert together > 0.99 and together > alone + 0.01
+
+
+def test_label_model_judges_unlabelled_documents():
+    rng = np.random.default_rng(1)
+    truth = rng.random(4000) < 0.2
+    votes = np.stack([rng.random(4000) < np.where(truth, 0.6, 0.02) for _ in range(8)], axis=1).astype(float)
+    labels = np.where(np.arange(4000) < 300, truth, -1)
+    posterior = label_model(votes, labels)
+    assert np.mean((posterior > 0.5) == truth) > 0.98
