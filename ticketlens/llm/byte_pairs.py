@@ -31,7 +31,7 @@ from ticketlens.llm.tables import table
 from ticketlens.llm.tokens import SPLIT_PATTERN, load_encoding
 
 #: Characters of a text, or bytes of a single word, that are encoded without halving.
-LEAF = 2048
+LEAF = 256
 #: First size of the window around a seam, in characters or tokens to each side.
 SEAM = 16
 

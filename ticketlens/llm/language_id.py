@@ -154,17 +154,19 @@ def train_network(docs: DataFrame) -> ByteNetwork | None:
 
     The sample takes up to DOCS_PER_LANGUAGE documents of every language, chosen by a hash of
     their id, and WINDOWS_PER_DOC windows spread over the whole text of each. Where that makes
-    more than MOST_DOCS in all, every language gives fewer. The network's last class, UNKNOWN, stands for all other languages. Returns None if
-    there is nothing to learn from.
+    more than MOST_DOCS in all, every language gives fewer. The network's last class, UNKNOWN, stands
+    for all other languages. Returns None if there is nothing to learn from.
     """
     usable = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}") & ~held_out(F.col("doc_id")))
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "text")
+    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     size = F.length("text")
     spans = F.transform(F.sequence(F.lit(0), F.lit(WINDOWS_PER_DOC - 1)), lambda i: F.substring(
         F.col("text"), (1 + F.floor(F.greatest(size - WINDOW, F.lit(0)) * i / (WINDOWS_PER_DOC - 1))).cast("int"), F.lit(WINDOW)))
-    sample = (usable.select("lang", "text", "doc_id", spans.alias("spans"), F.row_number().over(order).alias("place"))
-              .where(F.col("place") <= DOCS_PER_LANGUAGE).select("place", "lang", "spans")
-              .orderBy("place", "lang").limit(MOST_DOCS).collect())
+    # ids are ranked first, so that no task gathers the texts of a language
+    chosen = (usable.where("doc_id is not null").select("lang", "doc_id").withColumn("place", F.row_number().over(order))
+              .where(F.col("place") <= DOCS_PER_LANGUAGE).orderBy("place", "lang").limit(MOST_DOCS))
+    sample = (usable.select("lang", "doc_id", spans.alias("spans")).join(F.broadcast(chosen), ["lang", "doc_id"])
+              .groupBy("place", "lang").agg(F.min("spans").alias("spans")).collect())
     rows, labels = [], []
     for row in sorted(sample):
         for span in dict.fromkeys(row.spans):
