@@ -123,3 +123,32 @@ def test_a_corrected_ticket_leaves_its_group(spark, scratch):
         kept_tables.start_daily_revenue(spark, f"{scratch}/landing", f"{scratch}/out", f"{scratch}/cp", fines).awaitTermination()
     day = dt.date(2017, 1, 2)
     assert [tuple(r) for r in kept_tables.read_daily_revenue(spark, f"{scratch}/out").collect()] == [(day, 7, 2, 1, 55.0)]
+
+
+def plain_alerts(tickets, threshold, days):
+    """The first moment with enough different recent tickets per plate, in plain Python."""
+    span, found = dt.timedelta(days=days), {}
+    rows = {}
+    for r in tickets.collect():
+        if r["plate_id"] not in (None, "BLANKPLATE"):
+            rows.setdefault(r["plate_id"], []).append((r["ingested_at"], r["summons_number"]))
+    for plate, seen in rows.items():
+        for moment in sorted({at for at, _ in seen}):
+            recent = {number for at, number in seen if moment - span < at <= moment}
+            if len(recent) >= threshold:
+                found[plate] = (plate, moment, len(recent))
+                break
+    return list(found.values())
+
+
+def test_alerts_do_not_depend_on_batches_or_restarts(spark, tickets, scratch):
+    wanted = normalise(plain_alerts(tickets, 3, 20))
+    assert len(wanted) > 100
+    days = F.date_diff("ingested_at", F.lit("2016-07-01"))
+    for job, length in (("months", 60), ("quarters", 250)):  # each piece arrives, and the job starts again
+        for piece in range(800 // length + 1):
+            arrived = tickets.where(F.floor(days / length) == piece)
+            arrived.repartition(2, "plate_id").write.mode("append").parquet(f"{scratch}/{job}/landing")
+            kept_tables.start_repeat_alerts(spark, f"{scratch}/{job}/landing", f"{scratch}/{job}/out", f"{scratch}/{job}/cp", threshold=3,
+                                            days=20, files_per_batch=None, buckets=4).awaitTermination()
+        assert normalise(kept_tables.read_repeat_alerts(spark, f"{scratch}/{job}/out").collect()) == wanted

@@ -56,3 +56,28 @@ def test_lift_counts_plates_with_a_single_code(spark, scratch):
                (5, "R", "NY", "2017-01-01", 9, 1, None, 1), (6, None, "NY", "2017-01-01", 9, 1, None, 1)]
     write_tables(spark, scratch, tickets)
     assert [tuple(r) for r in vehicles.codes_sharing_plates(spark, scratch).collect()] == [(5, 7, 1, 1 * 3 / (2 * 1))]
+
+
+def test_episodes_end_after_a_gap_and_after_a_ticket_elsewhere(spark, scratch):
+    first, second, third, fourth = (f"2017-03-0{d}" for d in range(1, 5))
+    write_tables(spark, scratch, [
+        (1, "CHAIN", "NY", first, 1, 1, "0100P", 1), (2, "CHAIN", "NY", third, 1, 1, "0100P", 1),  # exactly 48 hours
+        (3, "CHAIN", "NY", fourth, 1, 1, "0100P", 1),
+        (4, "LATER", "NY", first, 1, 1, "0100P", 1), (5, "LATER", "NY", third, 1, 1, "0101P", 1),
+        (6, "MOVED", "NY", first, 1, 1, "0100P", 1), (7, "MOVED", "NY", second, 1, 2, "0100P", 1), (8, "MOVED", "NY", third, 1, 1, "0100P", 1),
+        (9, "BOTH", "NY", first, 1, 1, "0100P", 1), (10, "BOTH", "NY", first, 1, 2, "0100P", 1), (11, "BOTH", "NY", second, 1, 1, "0100P", 1),
+        (12, "ONCE", "NY", first, 1, 1, "0100P", 1), (12, "ONCE", "NY", second, 1, 1, "0100P", 2),  # a correction
+        (13, "SAME", "NY", first, 1, 3, "0100P", 1), (14, "SAME", "NY", first, 1, 3, "0100P", 1)])
+    found = {r["plate_id"]: (r["violation_precinct"], r["first_at"].day, r["last_at"].day, r["n"])
+             for r in vehicles.standing_vehicle_episodes(spark, scratch).collect()}
+    assert found == {"CHAIN": (1, 1, 4, 3), "BOTH": (1, 1, 2, 2), "SAME": (3, 1, 1, 2)}
+    assert "LATER" in {r["plate_id"] for r in vehicles.standing_vehicle_episodes(spark, scratch, hours=49).collect()}
+
+
+def test_register_settles_each_column_alone(spark):
+    """Made-up plates: ties go to the smaller value, and a missing value is no conflict."""
+    rows = [("P", "NY", "ford ", "SUBN"), ("P", "NJ", " FORD", None), ("P", "99", "BMW", "  "), ("P", None, "", "van"),
+            ("Q", "99", None, ""), ("BLANKPLATE", "NY", "FORD", "VAN"), (None, "NY", "FORD", "VAN")]
+    tickets = spark.createDataFrame(rows, "plate_id string, registration_state string, vehicle_make string, vehicle_body_type string")
+    assert sorted(map(tuple, vehicles.register(tickets).collect())) == [
+        ("P", "NJ", "FORD", "SUBN", 4, 3), ("Q", None, None, None, 1, 0)]

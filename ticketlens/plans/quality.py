@@ -1,15 +1,24 @@
-"""Data-quality checks across the feed: plate histories, conflicting states, make spellings,
-and how soon plates come back."""
+"""Data-quality checks across the feed: faulty records, plate histories, conflicting states, make
+spellings, and how soon plates come back."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ticketlens.functions.dates import issue_day
+from ticketlens.functions.clock import clock_hour
+from ticketlens.functions.dates import issue_day, utc_date
 from ticketlens.operators.versions import pick_version
 from ticketlens.plans.common import DEFAULT_YEAR, year_tickets
-from ticketlens.sources.tables import PLATE_PLACEHOLDER, STATE_PLACEHOLDER, read_tickets
+from ticketlens.session import run_dir
+from ticketlens.sources.tables import (
+    PLATE_PLACEHOLDER,
+    STATE_PLACEHOLDER,
+    TICKET_COLUMNS,
+    TICKET_ROW_KEY,
+    read_precincts,
+    read_tickets,
+)
 
 
 def _real_plates(df: DataFrame) -> DataFrame:
@@ -116,3 +125,53 @@ def plate_state_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     apart = F.col("__pairs") == F.col("n_days")  # no day with two states
     kind = F.when((F.col("n_changes") == 1) & (F.col("n_states") == 2) & apart, F.lit("switch")).otherwise(F.lit("mixed"))
     return per_plate.where(F.col("n_changes") >= 1).withColumn("kind", kind).drop("__pairs")
+
+
+def with_bad_columns(tickets: DataFrame, precincts: DataFrame) -> DataFrame:
+    """Add ``bad_columns``, the names of a record's faulty columns in table order.
+
+    A value is faulty when it is missing, a placeholder or not of its column's form, an issue day
+    also when it lies after the record's arrival, a precinct when ``precincts`` does not list it.
+    """
+    listed = precincts.select("precinct")
+    for column in ("violation_precinct", "issuer_precinct"):
+        # a row per precinct: small enough for the planner to send to every task
+        tickets = tickets.join(listed.withColumnRenamed("precinct", f"listed_{column}"), F.col(column) == F.col(f"listed_{column}"), "left")
+
+    def blank(column: str) -> Column:
+        return F.coalesce(F.trim(column), F.lit("")) == ""
+
+    day, code = issue_day("issue_date"), F.col("violation_code")
+    faulty = {
+        "plate_id": F.coalesce("plate_id", F.lit(PLATE_PLACEHOLDER)) == PLATE_PLACEHOLDER,
+        "registration_state": F.coalesce("registration_state", F.lit(STATE_PLACEHOLDER)) == STATE_PLACEHOLDER,
+        "issue_date": day.isNull() | (day > utc_date("ingested_at")),
+        "violation_code": code.isNull() | ~code.between(1, 99),
+        "vehicle_body_type": blank("vehicle_body_type"),
+        "vehicle_make": blank("vehicle_make"),
+        "violation_precinct": F.col("listed_violation_precinct").isNull(),
+        "issuer_precinct": F.col("listed_issuer_precinct").isNull(),
+        "violation_time": clock_hour("violation_time").isNull(),
+    }
+    names = [F.when(faulty[c], F.lit(c)) for c in TICKET_COLUMNS if c in faulty]
+    return tickets.select(*TICKET_COLUMNS, F.array_compact(F.array(*names)).alias("bad_columns"))
+
+
+def check_tickets(tickets: DataFrame, precincts: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Divide the records into two tables under ``folder`` and return both.
+
+    ``sound=true`` holds the records without a fault, ``sound=false`` is the quarantine, where
+    ``bad_columns`` says what is wrong. Copies make one record. Both are written in one pass.
+    """
+    judged = with_bad_columns(tickets.dropDuplicates(list(TICKET_ROW_KEY)), precincts)
+    judged.withColumn("sound", F.size("bad_columns") == 0).write.partitionBy("sound").parquet(folder)
+    stored = tickets.sparkSession.read.schema(judged.schema.add("sound", "boolean")).parquet(folder)
+    return stored.where("sound").select(*TICKET_COLUMNS), stored.where("not sound").drop("sound")
+
+
+def ticket_quality_check(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The faulty records with the names of their faulty columns, after :func:`check_tickets` has
+    written the sound and the faulty ones (under the shared folder by default)."""
+    folder = folder or run_dir(spark, "ticket_quality_check")
+    _, faulty = check_tickets(read_tickets(spark, data_dir), read_precincts(spark, data_dir), folder)
+    return faulty.select(*TICKET_ROW_KEY, "bad_columns")

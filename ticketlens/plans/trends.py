@@ -114,3 +114,31 @@ def season_index_by_code(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.where("n_days > 0").select(
         "season", "violation_code", "n", "n_days",
         (F.col("n") / F.col("n_days") / (F.col("n_all") / F.col("all_days"))).alias("season_index"))
+
+
+def unusual_code_days(spark: SparkSession, data_dir: str, deviations: float = 3.0, weeks: int = 4) -> DataFrame:
+    """Days on which a violation code was ticketed far more or less than usual for the weekday.
+
+    Reads the issuance log, each ticket once. ``usual_n`` is the median of the code's tickets on the
+    same weekday up to ``weeks`` weeks before and after, as far as the log covers them. A day is
+    unusual when it differs by more than ``deviations`` times the square root of that, the spread of
+    random counts. Days without a single ticket count as 0 and can be unusual too.
+    """
+    log = read_table(spark, data_dir, "issuance_log").select("summons_number", "issued_on", "violation_code").distinct()
+    counts = frequencies(log, ["violation_code", "issued_on"])  # from here on bounded by codes and days
+    everywhere, in_order = Window.partitionBy(), Window.partitionBy("violation_code").orderBy("issued_on")
+    spans = counts.withColumns({"first": F.min("issued_on").over(everywhere), "last": F.max("issued_on").over(everywhere)}).withColumns({
+        "from": F.when(F.lag("issued_on").over(in_order).isNull(), F.col("first")).otherwise(F.col("issued_on")),
+        "to": F.coalesce(F.date_sub(F.lead("issued_on").over(in_order), 1), "last")})
+    # each count also stands for the days without tickets around it, so that no day is missing
+    daily = spans.where("violation_code is not null").select(
+        "violation_code", F.col("issued_on").alias("counted_on"), F.col("n").alias("counted"),
+        F.explode(F.sequence("from", "to")).alias("issued_on")).withColumn(
+        "n", F.when(F.col("issued_on") == F.col("counted_on"), F.col("counted")).otherwise(0))
+    near = [f("n", 7 * week).over(in_order) for week in range(1, weeks + 1) for f in (F.lag, F.lead)]
+    compared = daily.withColumn("near", F.array_sort(F.array_compact(F.array(*near)))).where(F.size("near") > 0)
+    size = F.size("near")
+    middle = F.element_at("near", F.floor((size + 1) / 2).cast("int")) + F.element_at("near", F.floor(size / 2).cast("int") + 1)
+    usual = compared.withColumn("usual_n", middle / F.lit(2.0))
+    return usual.where(F.abs(F.col("n") - F.col("usual_n")) > deviations * F.sqrt(F.greatest("usual_n", F.lit(1.0)))).select(
+        "issued_on", "violation_code", "n", "usual_n")

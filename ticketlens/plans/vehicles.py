@@ -1,4 +1,5 @@
-"""Questions about single vehicles: suspected clones, and the codes that meet on one plate."""
+"""Questions about single vehicles: suspected clones, vehicles left standing, a register of plates, and
+the codes that meet on one plate."""
 
 from __future__ import annotations
 
@@ -8,11 +9,15 @@ from pyspark.sql import functions as F
 from ticketlens.functions.clock import event_micros
 from ticketlens.operators.versions import pick_version
 from ticketlens.plans.common import DEFAULT_YEAR, year_tickets
-from ticketlens.sources.tables import PLATE_PLACEHOLDER, STATE_PLACEHOLDER, read_precincts, read_tickets
+from ticketlens.session import run_dir
+from ticketlens.sources.tables import BAD_PRECINCT, PLATE_PLACEHOLDER, STATE_PLACEHOLDER, read_precincts, read_tickets
 
 MINUTE_MICROS = 60_000_000
 DAY_MICROS = 1440 * MINUTE_MICROS
 
+#: Columns that identify a vehicle.
+VEHICLE = ("plate_id", "registration_state")
+
 
 def cloned_plate_suspects(spark: SparkSession, data_dir: str, minutes: int = 30) -> DataFrame:
     """Vehicles ticketed in two boroughs within ``minutes``, a sign of cloned or misread plates.
@@ -46,6 +51,73 @@ def cloned_plate_suspects(spark: SparkSession, data_dir: str, minutes: int = 30)
         F.timestamp_micros(F.max("at")).alias("last_at"))
 
 
+def standing_vehicle_episodes(spark: SparkSession, data_dir: str, hours: int = 48) -> DataFrame:
+    """Vehicles that collect ticket after ticket in one precinct, as those left standing do.
+
+    A ticket continues the episode of its vehicle's last one in the same precinct when they are at
+    most ``hours`` apart and the vehicle was not ticketed elsewhere in between. Returns the episodes
+    of two or more tickets with their first and last moment and number of tickets.
+
+    Tickets of one moment are counted before a vehicle's moments are put in order, so what one task
+    orders is bounded by the minutes of the calendar, however often a fleet plate is ticketed.
+    """
+    latest = pick_version(read_tickets(spark, data_dir).select(
+        "summons_number", *VEHICLE, "issue_date", "violation_time", "violation_precinct", "ingested_at"))
+    moments = (latest.where((F.col("plate_id") != PLATE_PLACEHOLDER) & (F.col("registration_state") != STATE_PLACEHOLDER)
+                            & (F.col("violation_precinct") != BAD_PRECINCT))
+               .withColumn("at", event_micros("issue_date", "violation_time")).where("at is not null")
+               .groupBy(*VEHICLE, "violation_precinct", "at").agg(F.count("*").alias("n")))
+    anywhere = Window.partitionBy(*VEHICLE).orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
+    here = Window.partitionBy(*VEHICLE, "violation_precinct").orderBy("at")
+    before = F.lag("at").over(here)
+    continues = (F.col("at") - before <= hours * 60 * MINUTE_MICROS) & (F.col("last_anywhere") == before)
+    episodes = (moments.withColumn("last_anywhere", F.max("at").over(anywhere))
+                .withColumn("starts", F.when(continues, 0).otherwise(1))
+                .withColumn("episode", F.sum("starts").over(here)))
+    return (episodes.groupBy(*VEHICLE, "violation_precinct", "episode")
+            .agg(F.timestamp_micros(F.min("at")).alias("first_at"), F.timestamp_micros(F.max("at")).alias("last_at"),
+                 F.sum("n").alias("n"))
+            .where("n >= 2").drop("episode"))
+
+
+def register(tickets: DataFrame) -> DataFrame:
+    """One row per plate with the state, make and body type that most of its tickets record.
+
+    ``tickets`` has one row per ticket. Each column is settled on its own, ties going to the smallest
+    value; it is NULL when no ticket has a value. Makes and body types are compared without case and
+    surrounding spaces. ``n`` counts the plate's tickets, ``n_conflicting`` those with a value other
+    than the settled one. NULL, blank text and the state placeholder are no values.
+
+    Equal tickets of a plate are counted first; what follows sees its different combinations only.
+    """
+    values = {"registration_state": F.nullif("registration_state", F.lit(STATE_PLACEHOLDER)),
+              "vehicle_make": F.upper(F.trim("vehicle_make")), "vehicle_body_type": F.upper(F.trim("vehicle_body_type"))}
+    present = {name: F.when(F.trim(value) != "", value).alias(name) for name, value in values.items()}
+    kinds = (tickets.where(F.col("plate_id") != PLATE_PLACEHOLDER).select("plate_id", *present.values())
+             .groupBy("plate_id", *present).agg(F.count("*").alias("n"))
+             .repartition("plate_id"))  # serves every window and the last count
+    plate = Window.partitionBy("plate_id")
+    for name in present:
+        kinds = kinds.withColumn(f"{name}_n", F.sum("n").over(Window.partitionBy("plate_id", name)))
+    best = {name: F.min(F.when(F.col(name).isNotNull(), F.struct(-F.col(f"{name}_n"), F.col(name).alias("value")))).over(plate)
+            for name in present}
+    settled = kinds.withColumns({f"{name}_best": row["value"] for name, row in best.items()})
+    differs = [F.coalesce(F.col(name) != F.col(f"{name}_best"), F.lit(False)) for name in present]
+    conflict = differs[0] | differs[1] | differs[2]
+    return settled.groupBy("plate_id").agg(
+        *[F.max(f"{name}_best").alias(name) for name in present], F.sum("n").alias("n"),
+        F.sum(F.when(conflict, F.col("n")).otherwise(0)).alias("n_conflicting"))
+
+
+def vehicle_register(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The :func:`register` of all plates from the latest version of every ticket, written as a table
+    (under the shared folder by default) and read back."""
+    folder = folder or run_dir(spark, "vehicle_register")
+    columns = ("summons_number", "plate_id", "registration_state", "vehicle_make", "vehicle_body_type", "ingested_at")
+    register(pick_version(read_tickets(spark, data_dir).select(*columns))).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
 def codes_sharing_plates(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Pairs of violation codes found on the same plates, and how much more often than by chance.
 

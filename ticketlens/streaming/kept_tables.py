@@ -1,8 +1,10 @@
-"""Tables kept current from the ticket feed: latest tickets, their full history, daily revenue.
+"""Tables kept current from the ticket feed: latest tickets, their full history, daily revenue,
+alerts on repeat offenders.
 
 Each job reads the feed in micro-batches and merges every batch into a :class:`BucketStore`; no
 rows are held in streaming state. Merging looks only at a ticket's ``ingested_at``, so neither
 the order and size of the batches nor a replayed batch or a restart changes the final tables.
+Only the alerts need the feed in order of arrival.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ticketlens.functions.dates import issue_day
 from ticketlens.operators.valuation import average_fines
 from ticketlens.operators.versions import pick_version
-from ticketlens.sources.tables import TICKET_COLUMNS, TICKET_ROW_KEY, TICKET_SCHEMA
+from ticketlens.sources.tables import PLATE_PLACEHOLDER, TICKET_COLUMNS, TICKET_ROW_KEY, TICKET_SCHEMA
 from ticketlens.streaming.feed import read_feed, start
 from ticketlens.streaming.store import BUCKETS, BucketStore
 
@@ -28,12 +30,13 @@ Merge = Callable[[BucketStore, DataFrame], None]
 
 
 def _start(merge: Merge, spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str, buckets: int,
-           files_per_batch: int | None, available_now: bool, processing_time: str | None) -> StreamingQuery:
+           files_per_batch: int | None, available_now: bool, processing_time: str | None,
+           key: str = "summons_number") -> StreamingQuery:
     store = BucketStore(spark, out_dir, buckets)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         store.forget()
-        merge(store, store.with_bucket(batch.select(*TICKET_COLUMNS), "summons_number"))
+        merge(store, store.with_bucket(batch.select(*TICKET_COLUMNS), key))
         store.publish(batch.sparkSession)
 
     return start(read_feed(spark, landing_dir, files_per_batch), merge_batch, checkpoint_dir, "append",
@@ -179,3 +182,71 @@ def read_daily_revenue(spark: SparkSession, out_dir: str) -> DataFrame:
     groups = BucketStore(spark, out_dir).read(spark, "revenue", REVENUE_SCHEMA).where("n > 0")
     amount = F.when(F.col("n_priced") > 0, F.col("amount")).otherwise(F.lit(0.0))
     return groups.withColumn("amount", amount).select(*REVENUE_SCHEMA.fieldNames())
+
+
+# --------------------------------------------------------------------------- repeat offenders
+
+PLATE = ("bucket", "plate_id")
+RECENT_SCHEMA = T.StructType([
+    T.StructField("plate_id", T.StringType()), T.StructField("summons_number", T.LongType()),
+    T.StructField("ingested_at", T.TimestampType())])
+ALERT_SCHEMA = T.StructType([
+    T.StructField("plate_id", T.StringType()), T.StructField("alerted_at", T.TimestampType()), T.StructField("n", T.LongType())])
+
+
+def first_alerts(rows: DataFrame, threshold: int, days: int) -> DataFrame:
+    """The first moment at which a plate has ``threshold`` different tickets from the last ``days`` days.
+
+    A row counts from its arrival until it is ``days`` old or its ticket arrives again, whichever is
+    first; the running total of these comings and goings is the number of different recent tickets.
+    """
+    again = F.lead("ingested_at").over(Window.partitionBy(*PLATE, "summons_number").orderBy("ingested_at"))
+    until = F.least(again, F.col("ingested_at") + F.make_dt_interval(F.lit(days)))
+    steps = rows.withColumn("until", until).select(*PLATE, F.inline(F.array(
+        F.struct(F.col("ingested_at").alias("at"), F.lit(1).alias("step")), F.struct(F.col("until").alias("at"), F.lit(-1).alias("step")))))
+    recent = F.sum("step").over(Window.partitionBy(*PLATE).orderBy("at"))
+    reached = (steps.groupBy(*PLATE, "at").agg(F.sum("step").alias("step"))
+               .withColumn("n", recent).where(F.col("n") >= threshold))
+    return reached.groupBy(*PLATE).agg(F.min("at").alias("alerted_at"), F.min_by("n", "at").alias("n"))
+
+
+def merge_alerts(threshold: int, days: int) -> Merge:
+    """Raise alerts for plates that a batch brings to the threshold, once each.
+
+    Rows are remembered for ``days`` days. Rows of plates with an earlier alert can't change it and
+    are left out at once, so plates with very many tickets don't pile up.
+    """
+
+    def merge(store: BucketStore, batch: DataFrame) -> None:
+        spark = batch.sparkSession
+        raised = store.read(spark, "alerts", ALERT_SCHEMA, touched_by=batch)
+        known = store.read(spark, "recent_tickets", RECENT_SCHEMA, touched_by=batch)
+        rows = batch.where(F.col("plate_id") != PLATE_PLACEHOLDER).select("bucket", *RECENT_SCHEMA.fieldNames())
+        settled = raised.select(*PLATE, "alerted_at")
+        rows = known.unionByName(rows).distinct().join(settled, list(PLATE), "left").where(
+            "alerted_at is null or ingested_at <= alerted_at").drop("alerted_at")
+        alerts = raised.unionByName(first_alerts(rows, threshold, days))
+        first = F.min(F.struct("alerted_at", (-F.col("n")).alias("n")))  # of one moment, the fullest count
+        store.write("alerts", alerts.repartition("bucket").groupBy(*PLATE).agg(first.alias("first")).select(
+            *PLATE, "first.alerted_at", (-F.col("first.n")).alias("n")))
+        newest = batch.agg(F.max("ingested_at")).first()[0]
+        if newest is not None:
+            store.write("recent_tickets", rows.where(F.col("ingested_at") > F.lit(newest - dt.timedelta(days=days))).repartition("bucket"))
+
+    return merge
+
+
+def start_repeat_alerts(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str, threshold: int = 5, days: int = 30,
+                        files_per_batch: int | None = 1, available_now: bool = True, processing_time: str | None = None,
+                        buckets: int = BUCKETS) -> StreamingQuery:
+    """Alert on plates as soon as ``threshold`` tickets of theirs arrive within ``days`` days.
+
+    The feed has to land in order of ``ingested_at``; how it is cut into files and batches does not matter.
+    """
+    return _start(merge_alerts(threshold, days), spark, landing_dir, out_dir, checkpoint_dir, buckets, files_per_batch,
+                  available_now, processing_time, key="plate_id")
+
+
+def read_repeat_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Alerted plates with the moment ``alerted_at`` and their recent tickets ``n`` at that moment."""
+    return BucketStore(spark, out_dir).read(spark, "alerts", ALERT_SCHEMA).select(*ALERT_SCHEMA.fieldNames())
