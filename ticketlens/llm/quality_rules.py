@@ -22,9 +22,6 @@ from ticketlens.llm.tables import stored, table
 RISK = 0.01
 ERROR = 0.05
 
-#: Labelled documents from which cutoffs are chosen, at most.
-MOST_LABELS = 200_000
-
 #: Cutoffs on trial, per word or line: STEPS values falling from HIGHEST by the factor FALL.
 HIGHEST, FALL, STEPS = 4.0, 0.8, 32
 
@@ -152,11 +149,14 @@ def choose_cutoffs(labelled: DataFrame, rules: int = len(_RULES)) -> DataFrame:
     return groups.join(chosen, "group").select("lang", "cutoffs")
 
 
-def _sample(labels: DataFrame) -> DataFrame:
-    """Whether a document is good, for at most MOST_LABELS labelled ones, dealt by a hash of their ids."""
-    labels = labels.where("quality is not null and doc_id is not null").groupBy("doc_id").agg(
+def _examples(measured: DataFrame, labels: DataFrame) -> DataFrame:
+    """Language, shares and ``good`` (0 or 1) of all labelled documents.
+
+    Texts are measured where they lie; only their few numbers move to meet the labels.
+    """
+    good = labels.where("quality is not null and doc_id is not null").groupBy("doc_id").agg(
         (F.min("quality") > 0).cast("int").alias("good"))
-    return F.broadcast(labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MOST_LABELS))
+    return measured.select("doc_id", _language().alias("lang"), "shares").join(good, "doc_id").select("lang", "shares", "good")
 
 
 def _language() -> Column:
@@ -185,8 +185,8 @@ def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     null ids pass through; an empty table gives an empty result.
     """
     measured = stored(measure(docs.select("doc_id", "lang", "text")), "quality_rules")
-    labelled = measured.where("not base_failed").join(_sample(labels), "doc_id").select(_language().alias("lang"), "shares", "good")
-    judged = _above(measured, choose_cutoffs(stored(labelled, "quality_rules")))
+    examples = _examples(measured.where("not base_failed"), labels)
+    judged = _above(measured, choose_cutoffs(stored(examples, "quality_rules")))
     return judged.select("doc_id", *_MEASURES, "base_failed", (~F.col("base_failed") & ~F.col("above")).alias("kept"))
 
 
@@ -203,13 +203,12 @@ def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     languages are a language of their own; repeated rows and null ids are judged like any other. An
     empty table gives an empty result.
 
-    Labelled texts are measured first, to choose the cutoffs; then every text is measured once, where
-    it lies.
+    Texts are measured twice, where they lie: first to choose the cutoffs from all labelled ones, then
+    to judge them. So no text is moved or stored.
     """
     rules = len(_RULES) + 1
-    examples = _with_brevity(measure(
-        docs.select("doc_id", "lang", "text").join(_sample(labels), "doc_id").select("good", "lang", "text")))
-    cutoffs = choose_cutoffs(stored(examples.select(_language().alias("lang"), "shares", "good"), "quality_rules"), rules)
+    examples = _examples(_with_brevity(measure(docs.select("doc_id", "lang", "text"))), labels)
+    cutoffs = choose_cutoffs(stored(examples, "quality_rules"), rules)
     rows = _with_brevity(measure(docs.select(F.struct("*").alias("row"), "lang", "text")))
     return _above(rows, cutoffs).where("n_words > 0 and not above").select("row.*")
 
