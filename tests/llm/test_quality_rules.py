@@ -102,6 +102,19 @@ def test_many_labels_shuffle_no_texts(spark, monkeypatch):
         assert "SortMergeJoin" not in plan
 
 
+def test_every_label_counts(spark, monkeypatch):
+    seen = []
+
+    def recorded(labelled, *rules, choose=quality_rules.choose_cutoffs):
+        seen.append(labelled.count())
+        return choose(labelled, *rules)
+
+    monkeypatch.setattr(quality_rules, "choose_cutoffs", recorded)
+    docs = spark.range(210_000).select(F.col("id").alias("doc_id"), F.lit("a b " * 2).alias("text"), F.lit("en").alias("lang"))
+    keep_good(docs, docs.select("doc_id", F.lit(1).alias("quality")))
+    assert seen == [210_000]
+
+
 def test_plan_runs_no_python(spark):
     docs, labels = spark.createDataFrame([(1, "a", "en", "k", 0)], DOCS), spark.createDataFrame([], LABELS)
     plan = keep_good(docs, labels)._jdf.queryExecution().executedPlan().toString()
