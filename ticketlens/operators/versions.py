@@ -7,6 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Rows of a table for which :func:`tasks_for` plans one task.
+TASK_ROWS = 500_000
+
+
+def tasks_for(table: DataFrame) -> int:
+    """How many tasks should share a shuffle of a stored table, so that none grows with the table.
+
+    Rows of Parquet files are counted from their footers.
+    """
+    return max(table.sparkSession.sparkContext.defaultParallelism, -(-table.count() // TASK_ROWS))
+
 
 def pick_version(df: DataFrame, key: str | Sequence[str] = "summons_number", version: str = "ingested_at",
                  latest: bool = True) -> DataFrame:

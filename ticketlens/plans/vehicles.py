@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ticketlens.functions.clock import event_micros
-from ticketlens.operators.versions import pick_version
+from ticketlens.operators.versions import pick_version, tasks_for
 from ticketlens.plans.common import DEFAULT_YEAR, year_tickets
 from ticketlens.session import run_dir
 from ticketlens.sources.tables import BAD_PRECINCT, PLATE_PLACEHOLDER, STATE_PLACEHOLDER, read_precincts, read_tickets
@@ -59,14 +59,20 @@ def standing_vehicle_episodes(spark: SparkSession, data_dir: str, hours: int = 4
     of two or more tickets with their first and last moment and number of tickets.
 
     Tickets of one moment are counted before a vehicle's moments are put in order, so what one task
-    orders is bounded by the minutes of the calendar, however often a fleet plate is ticketed.
+    orders is bounded by the minutes of the calendar, however often a fleet plate is ticketed. A larger
+    table is shared among more tasks.
     """
-    latest = pick_version(read_tickets(spark, data_dir).select(
-        "summons_number", *VEHICLE, "issue_date", "violation_time", "violation_precinct", "ingested_at"))
+    tickets = read_tickets(spark, data_dir)
+    tasks = tasks_for(tickets)
+    latest = pick_version(tickets.select(
+        "summons_number", *VEHICLE, "issue_date", "violation_time", "violation_precinct", "ingested_at")
+        .repartition(tasks, "summons_number"))
     moments = (latest.where((F.col("plate_id") != PLATE_PLACEHOLDER) & (F.col("registration_state") != STATE_PLACEHOLDER)
                             & (F.col("violation_precinct") != BAD_PRECINCT))
-               .withColumn("at", event_micros("issue_date", "violation_time")).where("at is not null")
-               .groupBy(*VEHICLE, "violation_precinct", "at").agg(F.count("*").alias("n")))
+               .select(*VEHICLE, "violation_precinct", event_micros("issue_date", "violation_time").alias("at")).where("at is not null")
+               .repartition(tasks, *VEHICLE, "violation_precinct", "at")
+               .groupBy(*VEHICLE, "violation_precinct", "at").agg(F.count("*").alias("n"))
+               .repartition(tasks, *VEHICLE))  # serves both windows and the last count
     anywhere = Window.partitionBy(*VEHICLE).orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
     here = Window.partitionBy(*VEHICLE, "violation_precinct").orderBy("at")
     before = F.lag("at").over(here)
