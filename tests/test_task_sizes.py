@@ -6,10 +6,10 @@ import pytest
 
 from conftest import data_dir
 from ticketlens.operators import versions
-from ticketlens.plans import vehicles
+from ticketlens.plans import quality, vehicles
 
 
-@pytest.mark.parametrize("query", [vehicles.standing_vehicle_episodes])
+@pytest.mark.parametrize("query", [vehicles.standing_vehicle_episodes, quality.plate_state_changes])
 def test_every_shuffle_grows_with_the_table(spark, monkeypatch, query):
     monkeypatch.setattr(versions, "TASK_ROWS", 100)
     tasks = versions.tasks_for(spark.read.parquet(data_dir("odd") + "/tickets.parquet"))

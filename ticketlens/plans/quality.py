@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ticketlens.functions.clock import clock_hour
 from ticketlens.functions.dates import issue_day, utc_date
-from ticketlens.operators.versions import pick_version
+from ticketlens.operators.versions import pick_version, tasks_for
 from ticketlens.plans.common import DEFAULT_YEAR, year_tickets
 from ticketlens.session import run_dir
 from ticketlens.sources.tables import (
@@ -106,18 +106,22 @@ def plate_state_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The window that orders a plate's history sees one row per day and state, so a fleet
     plate with a large share of all tickets still gives a partition of a few hundred rows.
+    A larger table is shared among more tasks.
     """
     state = F.col("registration_state")
-    current = pick_version(read_tickets(spark, data_dir).select(
-        "summons_number", "plate_id", "registration_state", "issue_date", "ingested_at"))
+    tickets = read_tickets(spark, data_dir)
+    tasks, pair = tasks_for(tickets), ("plate_id", "__day", "registration_state")
+    current = pick_version(tickets.select("summons_number", "plate_id", "registration_state", "issue_date", "ingested_at")
+                           .repartition(tasks, "summons_number"))
     df = (_real_plates(current).where(state.isNotNull() & (state != STATE_PLACEHOLDER))
           .withColumn("__day", issue_day("issue_date")).where(F.col("__day").isNotNull()))
-    history = df.select("plate_id", "__day", "registration_state").distinct()
-    prev = F.lag("registration_state").over(Window.partitionBy("plate_id").orderBy("__day", "registration_state"))
-    changed = F.coalesce(prev != state, F.lit(False))
-    per_plate = history.withColumn("__changed", changed).groupBy("plate_id").agg(
-        F.count_distinct("__day").alias("n_days"),
-        F.count_distinct("registration_state").alias("n_states"),
+    history = df.select(*pair).repartition(tasks, *pair).distinct().repartition(tasks, "plate_id")
+    in_order = Window.partitionBy("plate_id").orderBy("__day", "registration_state")
+    changed = F.coalesce(F.lag("registration_state").over(in_order) != state, F.lit(False))
+    new_day = F.coalesce(F.lag("__day").over(in_order) != F.col("__day"), F.lit(True))
+    per_plate = history.withColumns({"__changed": changed, "__new_day": new_day}).groupBy("plate_id").agg(
+        F.count_if("__new_day").cast("bigint").alias("n_days"),
+        F.size(F.collect_set("registration_state")).cast("bigint").alias("n_states"),
         F.count("*").alias("__pairs"),
         F.count_if("__changed").cast("bigint").alias("n_changes"),
         F.min("__day").alias("first_day"),
