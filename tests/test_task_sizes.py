@@ -9,7 +9,7 @@ from ticketlens.operators import versions
 from ticketlens.plans import quality, vehicles
 
 
-@pytest.mark.parametrize("query", [vehicles.standing_vehicle_episodes, quality.plate_state_changes])
+@pytest.mark.parametrize("query", [vehicles.standing_vehicle_episodes, quality.plate_state_changes, quality.plate_ticket_counts])
 def test_every_shuffle_grows_with_the_table(spark, monkeypatch, query):
     monkeypatch.setattr(versions, "TASK_ROWS", 100)
     tasks = versions.tasks_for(spark.read.parquet(data_dir("odd") + "/tickets.parquet"))

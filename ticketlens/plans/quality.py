@@ -28,13 +28,16 @@ def _real_plates(df: DataFrame) -> DataFrame:
 def plate_ticket_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every plate's history: tickets, distinct codes, first and last valid issue day.
 
-    Grouped by plate in one aggregate. A fleet plate holding a few percent of all rows is
-    combined map-side before the shuffle; the distinct-code count runs over (plate, code)
-    pairs, of which a plate has at most a hundred.
+    Rows are first counted per plate, code and day, so a fleet plate holding a few percent of all
+    rows is spread over many tasks; what then gathers per plate is bounded by its codes and days. A
+    larger table is shared among more tasks.
     """
-    df = _real_plates(read_tickets(spark, data_dir)).withColumn("__day", issue_day("issue_date"))
-    return df.groupBy("plate_id").agg(
-        F.count(F.lit(1)).alias("n"),
+    tickets = read_tickets(spark, data_dir)
+    tasks, key = tasks_for(tickets), ("plate_id", "violation_code", "__day")
+    per_day = (_real_plates(tickets).select("plate_id", "violation_code", issue_day("issue_date").alias("__day"))
+               .repartition(tasks, *key).groupBy(*key).agg(F.count(F.lit(1)).alias("__n")))
+    return per_day.repartition(tasks, "plate_id").groupBy("plate_id").agg(
+        F.sum("__n").alias("n"),
         F.count_distinct("violation_code").alias("n_codes"),
         F.min("__day").alias("first_day"),
         F.max("__day").alias("last_day"),
