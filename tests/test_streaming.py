@@ -48,6 +48,7 @@ def test_dedup_passes_each_summons_once(spark, feed, scratch):
     assert got.count() == got.select("summons_number").distinct().count()
     expected = pick_version(tickets, latest=False)
     assert normalise(got.collect()) == normalise(expected.collect())
+    assert not os.path.exists(f"{scratch}/cp/state")  # no second copy of the tickets
 
 
 def test_daily_counts_survive_restarts(spark, feed, scratch):

@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ticketlens.functions.clock import clock_hour
 from ticketlens.functions.dates import day_start_micros, issue_day
+from ticketlens.operators.versions import pick_version, tasks_for
 from ticketlens.sources.csv_export import flatten_judged, judge_lines
 from ticketlens.sources.tables import RECORD_COLUMNS, TICKET_COLUMNS, TICKET_SCHEMA
 from ticketlens.streaming.feed import read_batches, read_export_lines, read_feed, start
@@ -68,28 +69,24 @@ def read_ingested(spark: SparkSession, out_dir: str) -> tuple[DataFrame, DataFra
 
 # --------------------------------------------------------------------------- first version
 
-def _first_versions(feed: DataFrame) -> DataFrame:
-    """Per summons number, the first row seen, with change markers.
+def _new_tickets_writer(out_dir: str):
+    """Write the first row of every summons number that no earlier micro-batch has passed on.
 
-    ``current_timestamp()`` is the micro-batch's trigger time, stored in the offset log and
-    reused when a batch is replayed. The chosen row carries the time it was seen; the group
-    carries the time it was last touched. A key is new or changed in a micro-batch exactly
-    when the two are equal, so the sink passes it on once and ignores later copies.
+    The rows passed on are the job's memory, of which only the numbers are read. A micro-batch that
+    runs again ignores its own earlier output. More tickets are shared among more tasks.
     """
-    stamped = feed.withColumn("__seen_at", F.current_timestamp())
-    row = F.struct(*[F.col(c) for c in TICKET_COLUMNS], F.col("__seen_at"))
-    # the first row ever seen stays first, whatever arrival time later copies and versions carry
-    chosen = F.min_by(row, F.struct("__seen_at", "ingested_at"))
-    return (stamped.groupBy("summons_number")
-            .agg(chosen.alias("r"),
-                 F.max("__seen_at").alias("__touched_at")))
+    number = ("number", "missing")  # a missing summons number is a number like any other
 
+    def keyed(rows: DataFrame) -> DataFrame:
+        return rows.withColumns({"number": F.coalesce("summons_number", F.lit(0)), "missing": F.col("summons_number").isNull()})
 
-def _changed_rows_writer(out_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        changed = (batch.where(F.col("r.__seen_at") == F.col("__touched_at"))
-                   .select(*[F.col(f"r.{c}").alias(c) for c in TICKET_COLUMNS]))
-        changed.write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
+        passed = read_batches(batch.sparkSession, out_dir, T.StructType([*TICKET_SCHEMA.fields, T.StructField("batch", T.LongType())]))
+        seen = passed.where(F.col("batch") < batch_id).select("summons_number")
+        tasks = tasks_for(seen.unionAll(batch.select("summons_number")))
+        first = pick_version(keyed(batch.select(*TICKET_COLUMNS)).repartition(tasks, *number), number, latest=False)
+        new = first.join(keyed(seen).select(*number).repartition(tasks, *number), list(number), "left_anti")
+        new.select(*TICKET_COLUMNS).write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
 
     return write
 
@@ -98,8 +95,8 @@ def start_dedup(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_
                 files_per_batch: int = 1, available_now: bool = True,
                 processing_time: str | None = None) -> StreamingQuery:
     """Pass on each ticket once: the first record seen for every summons number."""
-    stream = _first_versions(read_feed(spark, landing_dir, files_per_batch))
-    return start(stream, _changed_rows_writer(out_dir), checkpoint_dir, "update", available_now, processing_time)
+    return start(read_feed(spark, landing_dir, files_per_batch), _new_tickets_writer(out_dir), checkpoint_dir, "append",
+                 available_now, processing_time)
 
 
 def read_dedup(spark: SparkSession, out_dir: str) -> DataFrame:
