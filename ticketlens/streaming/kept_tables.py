@@ -2,7 +2,8 @@
 alerts on repeat offenders.
 
 Each job reads the feed in micro-batches and merges every batch into a :class:`BucketStore`; no
-rows are held in streaming state. Merging looks only at a ticket's ``ingested_at``, so neither
+rows are held in streaming state. Tables of tickets grow by a part with every batch, so a batch costs
+no more when the table is large. Merging looks only at a ticket's ``ingested_at``, so neither
 the order and size of the batches nor a replayed batch or a restart changes the final tables.
 Only the alerts need the feed in order of arrival.
 """
@@ -19,15 +20,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ticketlens.functions.dates import issue_day
 from ticketlens.operators.valuation import average_fines
-from ticketlens.operators.versions import pick_version
+from ticketlens.operators.versions import pick_version, tasks_for
 from ticketlens.sources.tables import PLATE_PLACEHOLDER, TICKET_COLUMNS, TICKET_ROW_KEY, TICKET_SCHEMA
 from ticketlens.streaming.feed import read_feed, start
 from ticketlens.streaming.store import BUCKETS, BucketStore
 
-TICKET = ("bucket", "summons_number")
-
 Merge = Callable[[BucketStore, DataFrame], None]
 
+#: Up to so many ticket numbers are sent to every task; for more, the rows move to meet them.
+MOST_SENT = 2_000_000
+
 
 def _start(merge: Merge, spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str, buckets: int,
            files_per_batch: int | None, available_now: bool, processing_time: str | None,
@@ -43,14 +45,56 @@ def _start(merge: Merge, spark: SparkSession, landing_dir: str, out_dir: str, ch
                  available_now, processing_time)
 
 
+# --------------------------------------------------------------------------- tickets in parts
+
+MOVED_SCHEMA = T.StructType([
+    T.StructField("number", T.LongType()), T.StructField("stored", T.BooleanType()), T.StructField("part", T.LongType())])
+
+
+def _numbered(rows: DataFrame) -> DataFrame:
+    """Add a ``number`` to find tickets by. Missing ones share the number 0, until they are merged."""
+    return rows.withColumn("number", F.coalesce("summons_number", F.lit(0)))
+
+
+def _sent(numbers: DataFrame) -> DataFrame:
+    return F.broadcast(numbers) if numbers.count() <= MOST_SENT else numbers
+
+
+def read_tickets_of(store: BucketStore, spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
+    """The rows of a table of tickets, without those that moved to a later part."""
+    rows = _numbered(store.read(spark, table, T.StructType([*schema.fields, T.StructField("part", T.LongType())])))
+    moved = store.read(spark, "moved", MOVED_SCHEMA).where("stored").groupBy("number").agg(F.max("part").alias("moved_to"))
+    return rows.join(_sent(moved), "number", "left").where("moved_to is null or part >= moved_to").select(*schema.fieldNames())
+
+
+def merge_tickets(store: BucketStore, table: str, schema: T.StructType, batch: DataFrame,
+                  merged: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+    """Add a part with the batch's tickets and return it.
+
+    Most tickets come once. Their rows in ``batch``, which have the columns of the table, are written as
+    they are. ``merged`` makes the new rows of all other tickets from those stored and those that
+    arrived. These tickets move to the new part; their earlier rows no longer count.
+    """
+    spark, columns = batch.sparkSession, schema.fieldNames()
+    rows = _numbered(batch.select(*columns))
+    known = _numbered(store.read(spark, table, schema))
+    numbers = known.select("number", F.lit(True).alias("stored")).unionAll(rows.select("number", F.lit(False).alias("stored")))
+    found = numbers.repartition(tasks_for(numbers), "number").groupBy("number").agg(
+        F.bool_or("stored").alias("stored"), F.count("*").alias("n"), F.count_if(~F.col("stored")).alias("arrived"))
+    moved = store.add("moved", found.where("arrived > 0 and n > 1").select("number", "stored", F.lit(store.part).cast("long").alias("part")))
+    several, stored = _sent(moved.select("number")), _sent(moved.where("stored").select("number"))
+    earlier = _numbered(read_tickets_of(store, spark, table, schema)).join(stored, "number", "left_semi").select(*columns)
+    again = merged(earlier, rows.join(several, "number", "left_semi").select(*columns)).select(*columns)
+    once = rows.join(several, "number", "left_anti").select(*columns)
+    return store.add(table, once.unionAll(again).withColumn("part", F.lit(store.part).cast("long")))
+
+
 # --------------------------------------------------------------------------- current state
 
 
 def merge_current(store: BucketStore, batch: DataFrame) -> None:
     """Insert new tickets and replace those of which the batch holds a later version."""
-    known = store.read(batch.sparkSession, "tickets", TICKET_SCHEMA, touched_by=batch)
-    rows = known.unionByName(pick_version(batch, TICKET))  # copies are gone before buckets gather
-    store.write("tickets", pick_version(rows.repartition("bucket"), TICKET))
+    merge_tickets(store, "tickets", TICKET_SCHEMA, batch, lambda stored, arrived: pick_version(stored.unionAll(arrived)))
 
 
 def start_upsert(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str, files_per_batch: int | None = 1,
@@ -62,7 +106,7 @@ def start_upsert(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint
 
 def read_current(spark: SparkSession, out_dir: str) -> DataFrame:
     """The latest version of every ticket merged so far."""
-    return BucketStore(spark, out_dir).read(spark, "tickets", TICKET_SCHEMA).select(*TICKET_COLUMNS)
+    return read_tickets_of(BucketStore(spark, out_dir), spark, "tickets", TICKET_SCHEMA)
 
 
 # --------------------------------------------------------------------------- history
@@ -75,9 +119,9 @@ HISTORY_SCHEMA = T.StructType(TICKET_SCHEMA.fields + [
 def with_validity(versions: DataFrame) -> DataFrame:
     """Number the versions of each ticket, end each where the next begins, and name what changed.
 
-    ``versions`` has one row per summons number and ``ingested_at``, with its ``bucket``.
+    ``versions`` has one row per summons number and ``ingested_at``.
     """
-    in_order = Window.partitionBy(*TICKET).orderBy("ingested_at")
+    in_order = Window.partitionBy("summons_number").orderBy("ingested_at")
 
     def changed(column: str) -> Column:
         return F.when(~F.col(column).eqNullSafe(F.lag(column).over(in_order)), F.lit(column))
@@ -91,10 +135,13 @@ def with_validity(versions: DataFrame) -> DataFrame:
 
 def merge_history(store: BucketStore, batch: DataFrame) -> None:
     """Add the batch's versions, ending the versions that they replace."""
-    row_key = ["bucket", *TICKET_ROW_KEY]
-    known = store.read(batch.sparkSession, "history", HISTORY_SCHEMA, touched_by=batch).select("bucket", *TICKET_COLUMNS)
-    rows = known.unionByName(batch.dropDuplicates(row_key)).repartition("bucket").dropDuplicates(row_key)
-    store.write("history", with_validity(rows))
+
+    def merged(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+        return with_validity(stored.unionAll(arrived).select(*TICKET_COLUMNS).dropDuplicates(list(TICKET_ROW_KEY)))
+
+    first = batch.withColumns({
+        "version_number": F.lit(1), "valid_to": F.lit(None).cast("timestamp"), "changed_columns": F.array().cast("array<string>")})
+    merge_tickets(store, "history", HISTORY_SCHEMA, first, merged)
 
 
 def start_history(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str, files_per_batch: int | None = 1,
@@ -107,7 +154,7 @@ def start_history(spark: SparkSession, landing_dir: str, out_dir: str, checkpoin
 def read_history(spark: SparkSession, out_dir: str) -> DataFrame:
     """All versions: the ticket columns, ``version_number`` from 1, ``valid_to`` (NULL for the
     latest) and ``changed_columns``, those that differ from the version before."""
-    return BucketStore(spark, out_dir).read(spark, "history", HISTORY_SCHEMA).select(*HISTORY_SCHEMA.fieldNames())
+    return read_tickets_of(BucketStore(spark, out_dir), spark, "history", HISTORY_SCHEMA)
 
 
 def tickets_at(history: DataFrame, moment: dt.datetime | Column) -> DataFrame:
@@ -139,16 +186,17 @@ def merge_revenue(fines: DataFrame) -> Merge:
     """
     rates = average_fines(fines)
 
+    def merged(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+        rows = stored.withColumn("stored", F.lit(1)).unionAll(arrived.withColumn("stored", F.lit(0)))
+        return rows.groupBy("summons_number").agg(
+            F.max_by("counted", F.struct("counted.ingested_at", "stored")).alias("counted"),
+            F.max(F.when(F.col("stored") == 1, F.col("counted"))).alias("counted_before"))
+
     def merge(store: BucketStore, batch: DataFrame) -> None:
-        latest = pick_version(batch.select(*TICKET, "ingested_at", "issue_date", "violation_precinct", "violation_code"), TICKET)
-        new = latest.join(rates, "violation_code", "left").select(*TICKET, F.struct(
-            "ingested_at", issue_day("issue_date").alias("issue_day"), "violation_precinct", "fine").alias("row"), F.lit(0).alias("stored"))
-        known = store.read(batch.sparkSession, "priced_tickets", PRICED_SCHEMA, touched_by=batch).select(
-            *TICKET, F.col("counted").alias("row"), F.lit(1).alias("stored"))
-        merged = known.unionByName(new).repartition("bucket").groupBy(*TICKET).agg(
-            F.max_by("row", F.struct("row.ingested_at", "stored")).alias("counted"),
-            F.max(F.when(F.col("stored") == 1, F.col("row"))).alias("counted_before"))
-        written = store.write("priced_tickets", merged)
+        new = batch.join(rates, "violation_code", "left").select("summons_number", F.struct(
+            "ingested_at", issue_day("issue_date").alias("issue_day"), "violation_precinct", "fine").alias("counted"),
+            F.lit(None).cast(_COUNTED).alias("counted_before"))
+        written = merge_tickets(store, "priced_tickets", PRICED_SCHEMA, new, merged)
 
         moved = written.where("counted_before is null or counted.ingested_at > counted_before.ingested_at")
         signed = moved.select(F.inline(F.array(F.struct(F.lit(1).alias("sign"), F.col("counted").alias("row")),
