@@ -106,6 +106,22 @@ def test_only_touched_buckets_are_written_anew(spark, tickets, scratch):
     assert plain(kept_tables.read_current(spark, scratch).collect()) == plain(pick_version(tickets).collect())
 
 
+def test_a_new_version_leaves_the_stored_history(spark, scratch):
+    """Made-up tickets: the second batch corrects one of them, so only its two versions are written."""
+    store = BucketStore(spark, scratch)
+    for day, numbers in ((1, range(50)), (2, [7])):
+        rows = [(n, f"P{day}", "NY", "2017-01-02", 21, None, None, 5, 5, None, dt.datetime(2017, 2, day)) for n in numbers]
+        before = set(store.read(spark, "history", kept_tables.HISTORY_SCHEMA).inputFiles())
+        kept_tables.merge_history(store, store.with_bucket(spark.createDataFrame(rows, TICKET_SCHEMA), "summons_number"))
+        store.publish(spark)
+    stored = store.read(spark, "history", kept_tables.HISTORY_SCHEMA)
+    assert before < set(stored.inputFiles()) and stored.count() == 52
+    history = kept_tables.read_history(spark, scratch)
+    assert history.count() == 51
+    assert [(r.version_number, r.valid_to, r.changed_columns) for r in history.where("summons_number = 7").orderBy("version_number").collect()] == [
+        (1, dt.datetime(2017, 2, 2), []), (2, None, ["plate_id"])]
+
+
 def test_a_past_state_can_be_reported_again(spark, tickets, landing, scratch):
     kept_tables.start_history(spark, landing, f"{scratch}/out", f"{scratch}/cp", files_per_batch=6).awaitTermination()
     history = kept_tables.read_history(spark, f"{scratch}/out")
