@@ -1,6 +1,7 @@
 """Tables kept current from the feed: equal after any batches, replays and restarts."""
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -171,3 +172,17 @@ def test_alerts_do_not_depend_on_batches_or_restarts(spark, tickets, scratch):
             kept_tables.start_repeat_alerts(spark, f"{scratch}/{job}/landing", f"{scratch}/{job}/out", f"{scratch}/{job}/cp", threshold=3,
                                             days=20, files_per_batch=None, buckets=4).awaitTermination()
         assert normalise(kept_tables.read_repeat_alerts(spark, f"{scratch}/{job}/out").collect()) == wanted
+
+
+def test_alert_rows_move_once_to_their_plate(spark, tickets, scratch, monkeypatch):
+    plans = {}
+
+    def recorded(store, table, rows, write=BucketStore.write):
+        plans[table] = rows._jdf.queryExecution().executedPlan().toString()
+        return write(store, table, rows)
+
+    monkeypatch.setattr(BucketStore, "write", recorded)
+    store = BucketStore(spark, scratch)
+    kept_tables.merge_alerts(5, 30)(store, store.with_bucket(tickets, "plate_id"))
+    moves = re.findall(r"hashpartitioning\((.*), \d+\)", plans["alerts"])
+    assert moves and not [m for m in moves if "summons_number" in m or "at#" in m]

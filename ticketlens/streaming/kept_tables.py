@@ -248,6 +248,8 @@ def first_alerts(rows: DataFrame, threshold: int, days: int) -> DataFrame:
     A row counts from its arrival until it is ``days`` old or its ticket arrives again, whichever is
     first; the running total of these comings and goings is the number of different recent tickets.
     """
+    several = F.count("*").over(Window.partitionBy(*PLATE)) >= threshold  # most plates have too few rows at all
+    rows = rows.withColumn("several", several).where("several").drop("several")
     again = F.lead("ingested_at").over(Window.partitionBy(*PLATE, "summons_number").orderBy("ingested_at"))
     until = F.least(again, F.col("ingested_at") + F.make_dt_interval(F.lit(days)))
     steps = rows.withColumn("until", until).select(*PLATE, F.inline(F.array(
@@ -267,19 +269,24 @@ def merge_alerts(threshold: int, days: int) -> Merge:
 
     def merge(store: BucketStore, batch: DataFrame) -> None:
         spark = batch.sparkSession
-        raised = store.read(spark, "alerts", ALERT_SCHEMA, touched_by=batch)
-        known = store.read(spark, "recent_tickets", RECENT_SCHEMA, touched_by=batch)
+        arrivals = batch.groupBy("bucket").agg(F.max("ingested_at").alias("newest")).collect()  # a row per bucket
+        touched = spark.createDataFrame(arrivals, "bucket int, newest timestamp")
+        raised = store.read(spark, "alerts", ALERT_SCHEMA, touched_by=touched)
+        known = store.read(spark, "recent_tickets", RECENT_SCHEMA, touched_by=touched)
         rows = batch.where(F.col("plate_id") != PLATE_PLACEHOLDER).select("bucket", *RECENT_SCHEMA.fieldNames())
+        tasks = tasks_for(known.select("bucket").unionAll(batch.select("bucket")))
         settled = raised.select(*PLATE, "alerted_at")
-        rows = known.unionByName(rows).distinct().join(settled, list(PLATE), "left").where(
+        # all that follows is done per plate, so the rows move only once
+        rows = known.unionByName(rows).repartition(tasks, *PLATE).join(settled, list(PLATE), "left").where(
             "alerted_at is null or ingested_at <= alerted_at").drop("alerted_at")
         alerts = raised.unionByName(first_alerts(rows, threshold, days))
         first = F.min(F.struct("alerted_at", (-F.col("n")).alias("n")))  # of one moment, the fullest count
         store.write("alerts", alerts.repartition("bucket").groupBy(*PLATE).agg(first.alias("first")).select(
             *PLATE, "first.alerted_at", (-F.col("first.n")).alias("n")))
-        newest = batch.agg(F.max("ingested_at")).first()[0]
+        newest = max((r["newest"] for r in arrivals if r["newest"] is not None), default=None)
         if newest is not None:
-            store.write("recent_tickets", rows.where(F.col("ingested_at") > F.lit(newest - dt.timedelta(days=days))).repartition("bucket"))
+            recent = rows.where(F.col("ingested_at") > F.lit(newest - dt.timedelta(days=days))).distinct()
+            store.write("recent_tickets", recent.repartition("bucket"))
 
     return merge
 
