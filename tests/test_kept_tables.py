@@ -123,6 +123,29 @@ def test_a_new_version_leaves_the_stored_history(spark, scratch):
         (1, dt.datetime(2017, 2, 2), []), (2, None, ["plate_id"])]
 
 
+def test_only_rows_of_corrected_tickets_move(spark, monkeypatch):
+    """More corrected tickets than are sent to every task must not make all others move."""
+    monkeypatch.setattr(kept_tables, "MOST_SENT", 100)
+    rows = spark.range(50_000).select(F.col("id").alias("number"), (F.col("id") * 2).alias("twice"))
+    few = spark.range(0, 50_000, 100).select(F.col("id").alias("number"), F.lit(3).alias("part"))
+    joined = {how: kept_tables.join_few(rows, few, how) for how in ("left", "left_semi", "left_anti")}
+    for how, found in joined.items():
+        assert found.columns == rows.join(few, "number", how).columns
+        assert sorted(map(tuple, found.collect()), key=str) == sorted(map(tuple, rows.join(few, "number", how).collect()), key=str)
+    moved = spark.sparkContext.accumulator(0)
+    near = kept_tables.near_rows(rows, few, few.count())[0]
+    near.foreach(lambda row: moved.add(1))
+    assert 500 <= moved.value < 5000
+
+
+@pytest.mark.parametrize("job", ["current", "history"])
+def test_many_corrected_tickets_give_the_same_table(spark, tickets, landing, scratch, monkeypatch, job):
+    monkeypatch.setattr(kept_tables, "MOST_SENT", 5)
+    start, read = JOBS[job]
+    start(spark, landing, f"{scratch}/out", f"{scratch}/cp", files_per_batch=2).awaitTermination()
+    assert plain(read(spark, f"{scratch}/out").collect()) == plain(expected(spark, job, tickets))
+
+
 def test_a_past_state_can_be_reported_again(spark, tickets, landing, scratch):
     kept_tables.start_history(spark, landing, f"{scratch}/out", f"{scratch}/cp", files_per_batch=6).awaitTermination()
     history = kept_tables.read_history(spark, f"{scratch}/out")

@@ -27,8 +27,10 @@ from ticketlens.streaming.store import BUCKETS, BucketStore
 
 Merge = Callable[[BucketStore, DataFrame], None]
 
-#: Up to so many ticket numbers are sent to every task; for more, the rows move to meet them.
+#: Up to so many ticket numbers are sent to every task. Of more, every task gets a bitmap with BITS places
+#: for each number, in blocks as large as Spark makes them; only rows that it can't rule out move.
 MOST_SENT = 2_000_000
+BITS, BLOCK = 32, 8 * 4096
 
 
 def _start(merge: Merge, spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str, buckets: int,
@@ -56,15 +58,40 @@ def _numbered(rows: DataFrame) -> DataFrame:
     return rows.withColumn("number", F.coalesce("summons_number", F.lit(0)))
 
 
-def _sent(numbers: DataFrame) -> DataFrame:
-    return F.broadcast(numbers) if numbers.count() <= MOST_SENT else numbers
+def near_rows(rows: DataFrame, numbers: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:
+    """Split rows into those that may have one of ``count`` numbers and those that surely have none."""
+    place = F.pmod(F.xxhash64("number"), F.lit(BITS * count))
+    block, bit = F.floor(place / BLOCK), (place % BLOCK).cast("int")
+    blocks = numbers.groupBy(block.alias("block")).agg(F.bitmap_construct_agg(bit).alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = F.coalesce(F.getbit(byte, bit % 8) == 1, F.lit(False))
+    marked = rows.withColumn("block", block).join(F.broadcast(blocks), "block", "left").withColumn("found", found)
+    return marked.where("found").select(*rows.columns), marked.where("not found").select(*rows.columns)
 
 
-def read_tickets_of(store: BucketStore, spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
-    """The rows of a table of tickets, without those that moved to a later part."""
+def join_few(rows: DataFrame, numbers: DataFrame, how: str) -> DataFrame:
+    """Join rows with distinct numbers that most of them don't have, without moving those.
+
+    ``how`` is ``left``, ``left_semi`` or ``left_anti``.
+    """
+    count = numbers.count()
+    if count <= MOST_SENT:
+        return rows.join(F.broadcast(numbers), "number", how)
+    near, far = near_rows(rows, numbers, count)
+    near = near.join(numbers, "number", how)
+    return near if how == "left_semi" else near.unionByName(far, allowMissingColumns=True)
+
+
+def read_tickets_of(store: BucketStore, spark: SparkSession, table: str, schema: T.StructType,
+                    among: DataFrame | None = None) -> DataFrame:
+    """The rows of a table of tickets, or only those with a ``number`` in ``among``, without those that
+    moved to a later part."""
     rows = _numbered(store.read(spark, table, T.StructType([*schema.fields, T.StructField("part", T.LongType())])))
-    moved = store.read(spark, "moved", MOVED_SCHEMA).where("stored").groupBy("number").agg(F.max("part").alias("moved_to"))
-    return rows.join(_sent(moved), "number", "left").where("moved_to is null or part >= moved_to").select(*schema.fieldNames())
+    moved = store.read(spark, "moved", MOVED_SCHEMA).where("stored")
+    if among is not None:
+        rows, moved = join_few(rows, among, "left_semi"), join_few(moved, among, "left_semi")
+    moved = moved.groupBy("number").agg(F.max("part").alias("moved_to"))
+    return join_few(rows, moved, "left").where("moved_to is null or part >= moved_to").select(*schema.fieldNames())
 
 
 def merge_tickets(store: BucketStore, table: str, schema: T.StructType, batch: DataFrame,
@@ -82,10 +109,10 @@ def merge_tickets(store: BucketStore, table: str, schema: T.StructType, batch: D
     found = numbers.repartition(tasks_for(numbers), "number").groupBy("number").agg(
         F.bool_or("stored").alias("stored"), F.count("*").alias("n"), F.count_if(~F.col("stored")).alias("arrived"))
     moved = store.add("moved", found.where("arrived > 0 and n > 1").select("number", "stored", F.lit(store.part).cast("long").alias("part")))
-    several, stored = _sent(moved.select("number")), _sent(moved.where("stored").select("number"))
-    earlier = _numbered(read_tickets_of(store, spark, table, schema)).join(stored, "number", "left_semi").select(*columns)
-    again = merged(earlier, rows.join(several, "number", "left_semi").select(*columns)).select(*columns)
-    once = rows.join(several, "number", "left_anti").select(*columns)
+    several = moved.select("number")
+    earlier = read_tickets_of(store, spark, table, schema, among=moved.where("stored").select("number"))
+    again = merged(earlier, join_few(rows, several, "left_semi").select(*columns)).select(*columns)
+    once = join_few(rows, several, "left_anti").select(*columns)
     return store.add(table, once.unionAll(again).withColumn("part", F.lit(store.part).cast("long")))
 
 
