@@ -67,6 +67,23 @@ def test_every_language_keeps_a_part_of_a_full_sample(spark, monkeypatch):
     assert network.languages == [*(f"l{i:02}" for i in range(15)), "und"]
 
 
+def test_every_window_teaches_the_network(spark):
+    rows = [(i, text[:2000], lang, "s") for i, text, lang, _ in corpus(60) if lang and len(text) >= 2000]
+    trained = [language_id.train_network(spark.createDataFrame(docs, SCHEMA).coalesce(2)).weights for docs in (
+        rows, rows, [(i, text[:200] + "kato miru " * 30 + text[500:], lang, s) for i, text, lang, s in rows])]
+    assert all((trained[0][k] == trained[1][k]).all() for k in trained[0])
+    # first weights come from the windows at 0, 624, 1248 and 1872, which are still the same
+    assert any((trained[0][k] != trained[2][k]).any() for k in trained[0])
+
+
+def test_tasks_with_one_language_each(spark):
+    rows = sorted((r for r in corpus(400) if r[2]), key=lambda r: r[2])
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(rows, 6), SCHEMA)
+    out = {r.doc_id: r.lang_pred for r in identify_languages(docs).collect()}
+    assert np.mean([out[i] == lang for i, _, lang, _ in rows]) > 0.98
+    assert keep_known_languages(docs).count() == len(rows)
+
+
 def test_nothing_to_learn_from(spark):
     assert identify_languages(spark.createDataFrame([], SCHEMA)).collect() == []
     rows = identify_languages(spark.createDataFrame([(1, "abc", None, "s")], SCHEMA)).collect()

@@ -2,15 +2,17 @@
 
 Filters of two to four bytes slide over windows of fixed length, the strongest response of each
 filter in a window is kept, and a softmax layer turns these into language probabilities. The
-network is trained with numpy on a bounded sample of labelled windows and then reads every
-window of every text. It also learns to tell the languages from the same windows with their
-letters exchanged, which stand for all languages it has no texts of. Because the first layer only looks bytes up, the trained filters become
-one table per position, and a window costs a few additions per byte.
+network gets first weights from a few documents of every language. Then every task refines them on
+all windows of its labelled texts, and the mean of the tasks' weights is the network that reads every
+text. It also learns to tell the languages from windows with their letters exchanged, which stand for
+all languages it has no texts of. Because the first layer only looks bytes up, the trained filters
+become one table per position, and a window costs a few additions per byte.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from copy import deepcopy
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +27,7 @@ from ticketlens.llm.tables import table
 WINDOW = 128
 BATCH = 256
 
-#: Training sample: documents per language and at most in all, and windows taken from each.
+#: First weights: documents per language and at most in all, and windows taken from each.
 DOCS_PER_LANGUAGE = 400
 MOST_DOCS = 40_000
 WINDOWS_PER_DOC = 4
@@ -34,6 +36,10 @@ WINDOWS_PER_DOC = 4
 EMBEDDING, FILTERS, WIDTHS = 8, 12, (2, 3, 4)
 PASSES, RATE, STEP_SIZE = 12, 0.01, 64
 
+#: Training on all windows: windows in a step, how many of them there are for one with exchanged
+#: letters, windows mixed with each other, and the learning rate.
+REFINING_STEP, PER_DISGUISED, MIXED, REFINING_RATE = 256, 4, 16_384, 0.001
+
 #: Probability from which a window counts as written in learned languages, and the share of a
 #: text that such windows must make up.
 ACCEPTED = 0.9
@@ -70,7 +76,7 @@ def _softmax(x: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=1, keepdims=True)
 
 
-def _disguised(rows: np.ndarray, seed: int = 0) -> np.ndarray:
+def _disguised(rows: np.ndarray, seed: int | np.random.Generator = 0) -> np.ndarray:
     """The windows in made-up languages: each has the letters a to z exchanged in its own way."""
     rng = np.random.default_rng(seed)
     letters = np.tile(np.arange(256, dtype=np.uint8), (len(rows), 1))
@@ -88,53 +94,76 @@ class ByteNetwork:
                 0, (width * EMBEDDING) ** -0.5, (width * EMBEDDING, FILTERS)).astype(np.float32)
         self.weights["out"] = np.zeros((len(WIDTHS) * FILTERS + 1, len(languages)), dtype=np.float32)
 
-    def _gradients(self, rows: np.ndarray, target: np.ndarray) -> dict[str, np.ndarray]:
-        n, w, rows = len(rows), self.weights, _followed_by_blanks(rows)
-        embedded = w["bytes"][rows]
-        pooled, seen = [], []
-        for width in WIDTHS:
-            spans = np.concatenate([embedded[:, j : WINDOW + j] for j in range(width)], axis=2)
-            response = spans @ w[f"filters{width}"]
-            best = response.argmax(axis=1)
-            pooled.append(np.take_along_axis(response, best[:, None], 1)[:, 0])
-            seen.append((spans, best))
-        features = np.concatenate([np.tanh(np.concatenate(pooled, axis=1)), np.ones((n, 1), np.float32)], axis=1)
-        error = (_softmax(features @ w["out"]) - target) / n
-        grads = {"out": features.T @ error, "bytes": np.zeros_like(w["bytes"])}
+    def _filters(self) -> np.ndarray:
+        """All filters by position, byte feature and filter; the shorter ones end in zeros."""
+        out = np.zeros((max(WIDTHS), EMBEDDING, len(WIDTHS) * FILTERS), dtype=self.weights["bytes"].dtype)
+        for k, width in enumerate(WIDTHS):
+            out[:width, :, k * FILTERS : (k + 1) * FILTERS] = self.weights[f"filters{width}"].reshape(width, EMBEDDING, FILTERS)
+        return out
+
+    def tables(self) -> np.ndarray:
+        """Response of every filter to every byte, for each position inside the filter."""
+        return self.weights["bytes"] @ self._filters()
+
+    def _gradients(self, rows: np.ndarray, target: np.ndarray, frequency: np.ndarray | float = 1.0) -> dict[str, np.ndarray]:
+        """``frequency`` tells how much more often than usual each language occurs in these windows."""
+        n, w, filters, rows = len(rows), self.weights, self._filters(), _followed_by_blanks(rows)
+        size = filters.shape[2]
+        embedded = np.take(w["bytes"].T, rows, axis=1)
+        spans = np.concatenate([embedded[:, :, j : WINDOW + j] for j in range(len(filters))])
+        response = (filters.reshape(-1, size).T @ spans.reshape(-1, n * WINDOW)).reshape(size, n, WINDOW)
+        best = response.argmax(axis=2)
+        pooled = np.take_along_axis(response, best[:, :, None], 2)[:, :, 0].T
+        features = np.concatenate([np.tanh(pooled), np.ones((n, 1), np.float32)], axis=1)
+        error = (_softmax(features @ w["out"] + np.log(np.maximum(frequency, 1e-9))) - target) / n
         back = (error @ w["out"].T * (1 - features**2))[:, :-1]
-        for k, (width, (spans, best)) in enumerate(zip(WIDTHS, seen, strict=True)):
-            part = back[:, k * FILTERS : (k + 1) * FILTERS]
-            chosen = np.take_along_axis(spans, best[:, :, None], 1)  # (n, FILTERS, width * EMBEDDING)
-            grads[f"filters{width}"] = np.einsum("nf,nfd->df", part, chosen)
-            to_bytes = (part[:, :, None] * w[f"filters{width}"].T).reshape(n, FILTERS, width, EMBEDDING)
-            at = best[:, :, None] + np.arange(width)
-            np.add.at(grads["bytes"], np.take_along_axis(rows[:, None], at, 2), to_bytes)
-        return grads
+        # only the strongest response counts, so the loss depends on few entries of the tables
+        to_tables = np.stack([np.bincount(
+            (np.take_along_axis(rows, best.T + j, 1) * np.intp(size) + np.arange(size)).ravel(), back.ravel(), 256 * size,
+        ).reshape(256, size) for j in range(len(filters))])
+        to_filters = w["bytes"].T @ to_tables
+        return {"out": features.T @ error, "bytes": (to_tables @ filters.transpose(0, 2, 1)).sum(axis=0)} | {
+            f"filters{width}": to_filters[:width, :, k * FILTERS : (k + 1) * FILTERS].reshape(-1, FILTERS)
+            for k, width in enumerate(WIDTHS)}
+
+    def _fit(self, steps: Iterable[tuple[np.ndarray, np.ndarray, np.ndarray | float]], rate: float) -> None:
+        """Follow the gradients of every step by Adam."""
+        first = {k: np.zeros_like(v) for k, v in self.weights.items()}
+        second = {k: np.zeros_like(v) for k, v in self.weights.items()}
+        for step, (rows, labels, frequency) in enumerate(steps, 1):
+            target = np.eye(len(self.languages), dtype=np.float32)[labels]
+            for k, g in self._gradients(rows, target, frequency).items():
+                first[k] += 0.1 * (g - first[k])
+                second[k] += 0.001 * (g * g - second[k])
+                self.weights[k] -= rate * (first[k] / (1 - 0.9**step)) / (np.sqrt(second[k] / (1 - 0.999**step)) + 1e-8)
 
     def train(self, rows: np.ndarray, labels: np.ndarray, seed: int = 0) -> None:
-        """Fit by Adam on windows and their language numbers."""
+        """Find first weights from few windows and their language numbers, read several times."""
         rng = np.random.default_rng(seed)
-        target = np.eye(len(self.languages), dtype=np.float32)[labels]
-        first = {k: np.zeros_like(v) for k, v in self.weights.items()}
-        second = {k: np.zeros_like(v) for k, v in self.weights.items()}
-        step = 0
-        for _ in range(PASSES):
-            order = rng.permutation(len(rows))
-            for at in range(0, len(order), STEP_SIZE):
-                part, step = order[at : at + STEP_SIZE], step + 1
-                for k, g in self._gradients(rows[part], target[part]).items():
-                    first[k] += 0.1 * (g - first[k])
-                    second[k] += 0.001 * (g * g - second[k])
-                    self.weights[k] -= RATE * (first[k] / (1 - 0.9**step)) / (
-                        np.sqrt(second[k] / (1 - 0.999**step)) + 1e-8)
+        orders = (rng.permutation(len(rows)) for _ in range(PASSES))
+        parts = (order[at : at + STEP_SIZE] for order in orders for at in range(0, len(order), STEP_SIZE))
+        self._fit(((rows[part], labels[part], 1.0) for part in parts), RATE)
 
-    def tables(self) -> np.ndarray:
-        """Response of every filter to every byte, for each position inside the filter."""
-        out = np.zeros((max(WIDTHS), 256, len(WIDTHS) * FILTERS), dtype=np.float32)
-        for k, width in enumerate(WIDTHS):
-            parts = self.weights[f"filters{width}"].reshape(width, EMBEDDING, FILTERS)
-            out[:width, :, k * FILTERS : (k + 1) * FILTERS] = self.weights["bytes"] @ parts
-        return out
+    def refine(self, blocks: Iterable[tuple[np.ndarray, np.ndarray]], seed: int = 0) -> None:
+        """Learn from many windows and their language numbers, read once.
+
+        A language counts by what its windows look like, not by how many there are: rare ones stay as
+        likely as others, and ones missing here are left as they were.
+        """
+        rng, unknown = np.random.default_rng(seed), len(self.languages) - 1
+
+        def steps() -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+            for rows, labels in blocks:
+                order = rng.permutation(len(rows))
+                for at in range(0, len(order), REFINING_STEP):
+                    part = order[at : at + REFINING_STEP]
+                    disguised = _disguised(rows[part[::PER_DISGUISED]], rng)
+                    frequency = np.bincount(labels[part], minlength=unknown + 1) * (unknown / len(part))
+                    frequency[unknown] = len(disguised) / len(part)
+                    yield (np.concatenate([rows[part], disguised]),
+                           np.concatenate([labels[part], np.full(len(disguised), unknown)]), frequency.astype(np.float32))
+
+        self._fit(steps(), REFINING_RATE)
 
 
 def _probabilities(rows: np.ndarray, tables: np.ndarray, out: np.ndarray) -> np.ndarray:
@@ -149,13 +178,66 @@ def _probabilities(rows: np.ndarray, tables: np.ndarray, out: np.ndarray) -> np.
     return np.concatenate(found)
 
 
+def _blocks(batches: Iterator[pa.RecordBatch], languages: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All windows with a letter and their language numbers, from batches of languages and texts."""
+    numbers = {language: number for number, language in enumerate(languages)}
+    rows, labels, size = [], [], 0
+    for batch in batches:
+        for language, data in zip(batch.column(0).to_pylist(), text_bytes(batch.column(1)), strict=True):
+            for at in range(0, len(data) if language in numbers else 0, MIXED * WINDOW):
+                windows = _windows(data[at : at + MIXED * WINDOW])
+                rows.append(windows[(windows != 32).any(axis=1)])
+                labels.append(np.full(len(rows[-1]), numbers[language]))
+                size += len(rows[-1])
+                if size >= MIXED:
+                    yield np.concatenate(rows), np.concatenate(labels)
+                    rows, labels, size = [], [], 0
+    if size:
+        yield np.concatenate(rows), np.concatenate(labels)
+
+
+def _refined(texts: DataFrame, network: ByteNetwork) -> ByteNetwork:
+    """Let every task learn from all its texts, and take the mean of the weights over all windows.
+
+    ``texts`` has the columns ``lang`` and ``text``. Only weights leave the tasks.
+    """
+    def learned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, seen = deepcopy(network), 0
+
+        def counted() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+            nonlocal seen
+            for rows, labels in _blocks(batches, network.languages):
+                seen += len(rows)
+                yield rows, labels
+
+        own.refine(counted())
+        if seen:
+            weights = np.concatenate([w.ravel() for w in own.weights.values()]).astype(np.float64)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.arange(len(weights))), pa.array(weights * seen), pa.array(np.full(len(weights), seen))],
+                ["place", "total", "windows"])
+
+    # decimals give the same sum in any order
+    means = (texts.select("lang", "text").mapInArrow(learned, "place long, total double, windows long")
+             .groupBy("place").agg(F.sum(F.col("total").cast("decimal(28,10)")).cast("double").alias("total"), F.sum("windows").alias("windows"))
+             .select("place", F.col("total") / F.col("windows")).toArrow())
+    weights = np.empty(len(means))
+    weights[means.column(0).to_numpy()] = means.column(1).to_numpy()
+    refined, at = deepcopy(network), 0
+    for name, old in network.weights.items():
+        refined.weights[name] = weights[at : at + old.size].reshape(old.shape).astype(old.dtype)
+        at += old.size
+    return refined
+
+
 def train_network(docs: DataFrame) -> ByteNetwork | None:
-    """Train on a sample of the documents that have a language and are not held out.
+    """Train on all documents that have a language and are not held out.
 
-    The sample takes up to DOCS_PER_LANGUAGE documents of every language, chosen by a hash of
+    First weights come from up to DOCS_PER_LANGUAGE documents of every language, chosen by a hash of
     their id, and WINDOWS_PER_DOC windows spread over the whole text of each. Where that makes
-    more than MOST_DOCS in all, every language gives fewer. The network's last class, UNKNOWN, stands
-    for all other languages. Returns None if there is nothing to learn from.
+    more than MOST_DOCS in all, every language gives fewer. Then the network learns from every window of
+    every document. Its last class, UNKNOWN, stands for all other languages. Returns None if there is
+    nothing to learn from.
     """
     usable = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}") & ~held_out(F.col("doc_id")))
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
@@ -179,7 +261,7 @@ def train_network(docs: DataFrame) -> ByteNetwork | None:
     windows = np.array(rows)
     network.train(np.concatenate([windows, _disguised(windows)]),
                   np.concatenate([numbers, np.full(len(windows), len(languages))]))
-    return network
+    return _refined(usable, network)
 
 
 def _classifier(docs: DataFrame):
